@@ -6,7 +6,7 @@ parameters use their defaults.
 
 from __future__ import annotations
 
-from tidings.plans import companies, digest, landing, listings
+from tidings.plans import activity, announcements, articles, companies, digest, estimates, exports, extract, landing, listings
 
 QUERIES = {
     "company_status_ranking": companies.company_status_ranking,
@@ -29,4 +29,36 @@ QUERIES = {
     "digest_backfill": digest.digest_backfill,
     "event_group_annotate": digest.event_group_annotate,
     "event_heat": digest.event_heat,
+    "daily_announcement_extract": extract.daily_announcement_extract,
+    "multi_day_extract": extract.multi_day_extract,
+    "business_day_window": extract.business_day_window,
+    "business_day_assign": extract.business_day_assign,
+    "late_announcements": extract.late_announcements,
+    "late_rows_rerun_days": extract.late_rows_rerun_days,
+    "orphan_event_quarantine": extract.orphan_event_quarantine,
+    "extract_reconciliation": extract.extract_reconciliation,
+    "event_type_daily_counts": extract.event_type_daily_counts,
+    "duplicate_announcements": announcements.duplicate_announcements,
+    "announcement_latest_version": announcements.announcement_latest_version,
+    "url_host_counts": announcements.url_host_counts,
+    "announcement_event_fanout": announcements.announcement_event_fanout,
+    "repeated_event_content": announcements.repeated_event_content,
+    "subject_name_variants": announcements.subject_name_variants,
+    "counterparty_pairs": announcements.counterparty_pairs,
+    "event_polarity_label": activity.event_polarity_label,
+    "daily_polarity_summary": activity.daily_polarity_summary,
+    "company_event_timeline": activity.company_event_timeline,
+    "top_subjects_daily": activity.top_subjects_daily,
+    "negative_event_alerts": activity.negative_event_alerts,
+    "event_recurrence_7d": activity.event_recurrence_7d,
+    "clause_split": articles.clause_split,
+    "clause_frequency": articles.clause_frequency,
+    "clause_counts_per_doc": articles.clause_counts_per_doc,
+    "csv_export_record_count": exports.csv_export_record_count,
+    "score_csv_ingest": exports.score_csv_ingest,
+    "single_file_csv_export": exports.single_file_csv_export,
+    "approx_daily_distinct_subjects": estimates.approx_daily_distinct_subjects,
+    "approx_group_size_quantiles": estimates.approx_group_size_quantiles,
+    "heavy_subjects_approx": estimates.heavy_subjects_approx,
+    "event_review_sample": estimates.event_review_sample,
 }
