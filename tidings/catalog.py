@@ -6,7 +6,20 @@ parameters use their defaults.
 
 from __future__ import annotations
 
-from tidings.plans import activity, announcements, articles, companies, digest, estimates, exports, extract, landing, listings
+from tidings.plans import (
+    activity,
+    announcements,
+    articles,
+    companies,
+    digest,
+    estimates,
+    exports,
+    extract,
+    landing,
+    listings,
+    partitioning,
+    upserts,
+)
 
 QUERIES = {
     "company_status_ranking": companies.company_status_ranking,
@@ -61,4 +74,9 @@ QUERIES = {
     "approx_group_size_quantiles": estimates.approx_group_size_quantiles,
     "heavy_subjects_approx": estimates.heavy_subjects_approx,
     "event_review_sample": estimates.event_review_sample,
+    "company_status_upsert": upserts.company_status_upsert,
+    "event_registry_upsert": upserts.event_registry_upsert,
+    "announcement_mirror_merge": upserts.announcement_mirror_merge,
+    "day_partition_overwrite": partitioning.day_partition_overwrite,
+    "partition_registration": partitioning.partition_registration,
 }
