@@ -11,13 +11,16 @@ from tidings.plans import (
     announcements,
     articles,
     companies,
+    daily_run,
     digest,
     estimates,
     exports,
     extract,
     landing,
     listings,
+    models,
     partitioning,
+    relations,
     upserts,
 )
 
@@ -79,4 +82,10 @@ QUERIES = {
     "announcement_mirror_merge": upserts.announcement_mirror_merge,
     "day_partition_overwrite": partitioning.day_partition_overwrite,
     "partition_registration": partitioning.partition_registration,
+    "company_relation_components": relations.company_relation_components,
+    "associated_listed_company": relations.associated_listed_company,
+    "daily_digest_run": daily_run.daily_digest_run,
+    "event_polarity_classifier": models.event_polarity_classifier,
+    "title_event_type_model": models.title_event_type_model,
+    "fuzzy_listing_match": listings.fuzzy_listing_match,
 }

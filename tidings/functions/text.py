@@ -55,6 +55,20 @@ def norm_company_name(col: Column | str) -> Column:
     return F.translate(trim_spaces(col, " 　"), "()", "（）")
 
 
+# Width folding: full-width ASCII forms U+FF01..U+FF5E map to U+0021..U+007E
+# (a fixed offset), and the ideographic space U+3000 maps to a space.
+FULL_WIDTH = "".join(chr(c) for c in range(0xFF01, 0xFF5F)) + "\u3000"
+HALF_WIDTH = "".join(chr(c) for c in range(0x21, 0x7F)) + " "
+
+
+def fold_company_name(col: Column | str) -> Column:
+    """Matching key of a company name: full-width forms folded to half width,
+    every space removed and Latin letters lower-cased."""
+    c = F.col(col) if isinstance(col, str) else col
+    folded = F.translate(c, FULL_WIDTH, HALF_WIDTH)
+    return F.lower(F.regexp_replace(folded, "\\s+", ""))
+
+
 def url_host(col: Column | str) -> Column:
     """Host of a URL: outer spaces removed, text after the first ``://`` up to
     the next ``/``, lower-cased; ``''`` when there is no ``://``."""

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.functions.text import norm_company_name
+from tidings.functions.labels import listing_type_resolve
+from tidings.functions.text import fold_company_name, norm_company_name
 from tidings.operators.joins import broadcast_if_small
 from tidings.sources.tables import latest_value, read_table
 
@@ -144,3 +145,43 @@ def listing_name_mismatch(spark: SparkSession, root: str, run_date: str | None =
     from tidings.plans.landing import scan_day
 
     return name_mismatches(scan_day(read_table(spark, root, "landed_lines"), run_date), directory(spark, root))
+
+
+def fuzzy_matches(subjects: DataFrame, dir_df: DataFrame) -> DataFrame:
+    """Match company names to the directory exactly first, then by a folded
+    key (width, spaces, letter case).  A folded key shared by several listed
+    names matches the smallest of them; their tags are merged.
+
+    Both sides are reduced to distinct names before matching, and the
+    folded directory is bounded by the number of listed companies, so the
+    match is a broadcast hash join after a size check.
+    """
+    names = subjects.where(F.col("event_subject").isNotNull()).groupBy("event_subject").agg(
+        F.count(F.lit(1)).alias("events"), F.max("news_type").alias("news_type"))
+    d = dir_df.where(F.col("company_name").isNotNull())
+    folded = d.groupBy(fold_company_name("company_name").alias("_key")).agg(
+        F.min("company_name").alias("matched_name"),
+        F.sort_array(F.flatten(F.collect_list("tags"))).alias("tags"))
+    exact = broadcast_if_small(d.select(F.col("company_name").alias("_exact"), F.col("tags").alias("_exact_tags")))
+    j = (names.join(exact, names["event_subject"] == exact["_exact"], "left")
+         .join(broadcast_if_small(folded), fold_company_name("event_subject") == F.col("_key"), "left"))
+    method = (F.when(F.col("_exact").isNotNull(), F.lit("exact"))
+              .when(F.col("matched_name").isNotNull(), F.lit("folded")).otherwise(F.lit("none")))
+    tags = F.coalesce(F.col("_exact_tags"), F.col("tags"))
+    return j.select(
+        "event_subject",
+        F.coalesce(F.col("_exact"), F.col("matched_name")).alias("matched_name"),
+        method.alias("method"),
+        tags.alias("tags"),
+        listing_type_resolve(tags, "news_type").alias("subject_type"),
+        "events",
+    )
+
+
+def fuzzy_listing_match(spark: SparkSession, root: str) -> DataFrame:
+    """Every event company name of the landed days with its listed match,
+    exact or after folding width, spaces and case, and the listing type it
+    gives the digest."""
+    from tidings.plans.landing import landed_all_days
+
+    return fuzzy_matches(landed_all_days(spark, root), directory(spark, root))
