@@ -45,6 +45,7 @@ QUERIES = {
     "digest_backfill": digest.digest_backfill,
     "event_group_annotate": digest.event_group_annotate,
     "event_heat": digest.event_heat,
+    "event_report": digest.event_report,
     "daily_announcement_extract": extract.daily_announcement_extract,
     "multi_day_extract": extract.multi_day_extract,
     "business_day_window": extract.business_day_window,
