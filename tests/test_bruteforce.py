@@ -178,3 +178,25 @@ def test_review_sample_sizes_and_determinism(spark, root):
     assert sizes == {t: min(5, n) for t, n in strata.items()}
     ids = [r[0] for r in rows_a]
     assert len(ids) == len(set(ids))
+
+
+def test_spread_numbering_matches_window_on_a_hot_company(spark):
+    from pyspark.sql import functions as F
+
+    from tidings.operators.ranking import row_number_by, row_number_spread
+    from tidings.plans.companies import RECORD_COLUMNS, status_order
+
+    rows = spark.range(0, 20000).select(
+        F.when(F.col("id") % 5 < 2, F.lit("hot")).when(F.col("id") % 97 == 0, F.lit(None))
+        .otherwise(F.concat(F.lit("c"), (F.col("id") % 300).cast("string"))).alias("company_id"),
+        F.when(F.col("id") % 7 == 0, F.lit(None)).when(F.col("id") % 3 == 0, F.lit("存续"))
+        .otherwise(F.lit("注销")).alias("status"),
+        F.when(F.col("id") % 11 == 0, F.lit(None))
+        .otherwise(F.concat(F.lit("2020-"), F.lpad((F.col("id") % 12 + 1).cast("string"), 2, "0"))).alias("pub_date"),
+        (F.col("id") % 13).cast("string").alias("score"))
+    spread = row_number_spread(rows, "company_id", status_order(), partitions=8)
+    window = row_number_by(rows.select(*RECORD_COLUMNS), ["company_id"], status_order())
+    assert collections.Counter(tuple(r) for r in spread.collect()) == collections.Counter(
+        tuple(r) for r in window.collect())
+    hot = spread.where("company_id = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert hot > 1

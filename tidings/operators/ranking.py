@@ -46,3 +46,34 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column
     local = staged.withColumn("_r1", F.row_number().over(w1)).where(F.col("_r1") <= k).drop("_r1", "_salt")
     w2 = Window.partitionBy(*groups).orderBy(*order)
     return local.withColumn(name, F.row_number().over(w2).cast("int")).where(F.col(name) <= k)
+
+
+def row_number_spread(df: DataFrame, key: str, order: Sequence[Column], name: str = "rk",
+                      partitions: int | None = None, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Number each key's rows from 1 in ``order`` without gathering a key in
+    one task.
+
+    Rows are range-partitioned on ``(key, order...)``, so a hot key is cut
+    into consecutive slices held by different tasks, and sorted within each
+    partition.  Each row's place inside its slice comes from
+    ``monotonically_increasing_id``; a small table of (partition, key) slice
+    sizes gives every slice the number of rows of its key in earlier
+    partitions.  ``order`` should cover every column, so that rows are tied
+    only when they are identical and the numbering is reproducible.
+    """
+    from tidings.operators.joins import broadcast_if_small
+
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [F.col(key).asc_nulls_first(), *order]
+    spread = (df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    slices = spread.groupBy("_pid", key).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select("_pid", F.col(key).alias("_key"), "_first",
+                            F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
+    offsets = broadcast_if_small(offsets, max_broadcast_rows)
+    joined = spread.join(offsets, (spread["_pid"] == offsets["_pid"]) & spread[key].eqNullSafe(offsets["_key"]))
+    return joined.select(*[spread[c] for c in df.columns],
+                         (F.col("_offset") + (spread["_mid"] - F.col("_first")) + 1).cast("int").alias(name))

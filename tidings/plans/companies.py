@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions.labels import ACTIVE_KEYWORD, UNFAVOURABLE, event_polarity, keyword_priority_flag, substring_position
 from tidings.functions.text import trim_spaces
-from tidings.operators.ranking import first_by_struct, row_number_by
+from tidings.operators.ranking import first_by_struct, row_number_spread
 from tidings.sources.csvfiles import read_csv_with_header, write_single_csv
 from tidings.sources.tables import read_table
 
@@ -37,8 +37,13 @@ def status_order() -> list[Column]:
 
 
 def rank_status_records(scores: DataFrame) -> DataFrame:
-    """Every record with ``rk``, its place in its company's ranking."""
-    return row_number_by(scores.select(*RECORD_COLUMNS), ["company_id"], status_order())
+    """Every record with ``rk``, its place in its company's ranking.
+
+    The ranking order covers all four columns, so only identical records tie;
+    the numbering is spread over many tasks even for a company holding a large
+    share of the records.
+    """
+    return row_number_spread(scores.select(*RECORD_COLUMNS), "company_id", status_order())
 
 
 def current_status(scores: DataFrame) -> DataFrame:

@@ -75,31 +75,29 @@ def malformed_landed_lines(spark: SparkSession, root: str) -> DataFrame:
 def day_validation(lines: DataFrame) -> DataFrame:
     """Per day: lines, malformed, repeated, and NULL id / subject / event type counts.
 
-    Repeats come from a separate distinct on ``(dt, line)`` that is hashed on
-    the whole line, so one busy day is spread over many tasks.
+    Lines are first counted per distinct ``(dt, line)`` (combined per task, so
+    a line repeated a million times costs one row per task); every check then
+    runs once per distinct line and is weighted by its count.
     """
-    checked = line_checks(lines)
-    parsed = parse_landed(checked, keep=("dt", "reason"))
-    flags = parsed.select(
-        "dt",
-        F.col("reason").isNotNull().alias("bad"),
-        F.col("id").isNull().alias("no_id"),
-        (F.col("subject_id").isNull() | (F.col("subject_id") == "")).alias("no_subject"),
-        F.col("event_type").isNull().alias("no_type"),
-    )
-    totals = flags.groupBy("dt").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if("bad").alias("malformed"),
-        F.count_if("no_id").alias("null_ids"),
-        F.count_if("no_subject").alias("null_subjects"),
-        F.count_if("no_type").alias("null_event_types"),
-    )
-    distinct = lines.select("dt", "line").distinct().groupBy("dt").agg(
-        F.count(F.lit(1)).alias("distinct_lines"))
-    return (totals.join(distinct, "dt", "left")
-            .select("dt", "lines", "malformed",
-                    (F.col("lines") - F.coalesce("distinct_lines", F.lit(0))).alias("repeated"),
-                    "null_ids", "null_subjects", "null_event_types"))
+    counted = lines.groupBy("dt", "line").agg(F.count(F.lit(1)).alias("_n"))
+    parts = line_fields("line")
+    staged = counted.select("dt", "line", "_n", parts.alias("_p"))
+    n = F.size("_p")
+    f_id = F.get(F.col("_p"), 0)
+    f_nt = F.get(F.col("_p"), 4)
+    bad = ((n != len(LANDING_COLUMNS)) | ~_is_long_text(f_id)
+           | ~((f_nt == F.lit(NULL_TEXT)) | _is_int_text(f_nt)))
+    parsed = parse_landed(staged.withColumn("_bad", bad), keep=("dt", "_n", "_bad"))
+    w = F.col("_n")
+    return parsed.groupBy("dt").agg(
+        F.sum(w).alias("lines"),
+        F.sum(F.when(F.col("_bad"), w).otherwise(0)).alias("malformed"),
+        (F.sum(w) - F.count(F.lit(1))).alias("repeated"),
+        F.sum(F.when(F.col("id").isNull(), w).otherwise(0)).alias("null_ids"),
+        F.sum(F.when(F.col("subject_id").isNull() | (F.col("subject_id") == ""), w).otherwise(0)).alias("null_subjects"),
+        F.sum(F.when(F.col("event_type").isNull(), w).otherwise(0)).alias("null_event_types"),
+    ).select("dt", *[F.col(c).cast("bigint") for c in
+                     ("lines", "malformed", "repeated", "null_ids", "null_subjects", "null_event_types")])
 
 
 def landed_day_validation(spark: SparkSession, root: str) -> DataFrame:
