@@ -175,3 +175,32 @@ def test_clause_split_keeps_empty_fragments(spark):
 def test_polarity_whole_value_match(spark):
     df = spark.createDataFrame([("企业盈利",), ("企业亏损",), ("产品销售",), ("股权",), ("企业盈利 ",), (None,)], "t string")
     assert [r[0] for r in df.select(event_polarity("t")).collect()] == ["利好", "利空", "中性", "", "", ""]
+
+
+def test_publish_replaces_only_its_day(spark, root, scratch):
+    from tidings.plans.digest import publish_event_digest
+
+    table = os.path.join(scratch, "digest-table")
+    first = publish_event_digest(spark, root, table, "20240328").count()
+    publish_event_digest(spark, root, table, "20240329")
+    publish_event_digest(spark, root, table, "20240329")
+    back = spark.read.parquet(table)
+    assert back.where("dt = '20240328'").count() == first
+    assert back.where("dt = '20240329'").count() == publish_event_digest(spark, root, table, "20240329").count()
+    assert back.columns[:20] == list(__import__("tidings.plans.digest", fromlist=["x"]).DIGEST_COLUMNS)
+    with pytest.raises(LookupError):
+        publish_event_digest(spark, root, table, "20990101")
+
+
+def test_daily_run_rerun_leaves_same_outputs(spark, root, scratch):
+    from tidings.plans.daily_run import DailyRun, table_extractor
+    from tidings.plans.listings import directory
+
+    out = os.path.join(scratch, "daily-run")
+    run = DailyRun(spark, out)
+    first = sorted(tuple(map(str, r)) for r in run.run(table_extractor(root), directory(spark, root), "2024-03-15").collect())
+    again = sorted(tuple(map(str, r)) for r in run.run(table_extractor(root), directory(spark, root), "2024-03-15").collect())
+    assert first == again
+    assert run.report_count("2024-03-15") == len(first)
+    with pytest.raises(LookupError):
+        DailyRun(spark, os.path.join(scratch, "empty-run")).landed_day("20240315")
