@@ -63,3 +63,42 @@ def test_orphan_quarantine_table(spark, root, scratch):
     events, ann = read_table(spark, root, "announcement_events"), read_table(spark, root, "announcements")
     stored = quarantine_orphans(events, ann, path)
     assert stored.count() == orphans(events, ann).count() > 0
+
+
+def test_sql_over_frames_with_cte(spark, root):
+    from tidings.operators.sqlviews import sql_over_frames
+
+    scores = read_table(spark, root, "company_scores")
+    df = sql_over_frames(spark, """
+        WITH cr AS (SELECT *, CASE WHEN locate('存续', status) > 0 THEN 2 ELSE 1 END AS flag FROM {scores})
+        SELECT flag, count(*) AS n FROM cr WHERE flag >= :least GROUP BY flag""", args={"least": 1}, scores=scores)
+    assert sum(r.n for r in df.collect()) == scores.count()
+
+
+def test_land_all_days_round_trip_and_registration(spark, root, scratch):
+    from tidings.plans.extract import extract_all_days, land_all_days
+    from tidings.sources.landed import parse_landed, read_landing
+    from tidings.sources.partitions import list_partitions
+
+    events, ann = read_table(spark, root, "announcement_events"), read_table(spark, root, "announcements")
+    extract = extract_all_days(events, ann)
+    landing = os.path.join(scratch, "landing-all")
+    days = land_all_days(extract.where("dt < '20240310'"), landing, "landing_all_days")
+    later = land_all_days(extract.where("dt >= '20240310'"), landing, "landing_all_days")
+    land_all_days(extract.where("dt = '20240312'"), landing, "landing_all_days")
+    registered = {r.dt for r in list_partitions(spark, "landing_all_days").collect()}
+    assert registered == set(days) | set(later)
+    back = parse_landed(read_landing(spark, landing), keep=("dt",))
+    want = collections.Counter(tuple(r) for r in extract.collect())
+    got = collections.Counter(tuple(r) for r in back.select(*extract.columns).collect())
+    assert got == want
+
+
+def test_command_line_lists_and_runs(spark, root, scratch, capsys):
+    from tidings.__main__ import main
+
+    main(["--list"])
+    assert "event_digest" in capsys.readouterr().out.split()
+    out = os.path.join(scratch, "cli-out")
+    main(["event_heat", root, out])
+    assert spark.read.parquet(out).count() > 0

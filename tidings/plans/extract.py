@@ -188,3 +188,19 @@ def run_dates(first: str, last: str) -> list[str]:
     a = _dt.datetime.strptime(day_key(first), "%Y%m%d").date()
     b = _dt.datetime.strptime(day_key(last), "%Y%m%d").date()
     return [(a + _dt.timedelta(days=i)).strftime("%Y%m%d") for i in range((b - a).days + 1)]
+
+
+def land_all_days(extract: DataFrame, landing_root: str, catalog_table: str | None = None) -> list[str]:
+    """Land every business day of an extract as U+0001 text under
+    ``dt=yyyyMMdd`` folders, replacing only the days present, and register
+    the days with ``catalog_table`` when given.  Returns the days landed."""
+    from tidings.sources.landed import write_landing_days
+
+    spark = extract.sparkSession
+    write_landing_days(extract, landing_root)
+    days = sorted(r[0] for r in extract.select("dt").distinct().collect())
+    if catalog_table:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {catalog_table} (value STRING, dt STRING) USING text "
+                  f"PARTITIONED BY (dt) LOCATION '{landing_root}'")
+        spark.catalog.recoverPartitions(catalog_table)
+    return days
