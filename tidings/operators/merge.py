@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,14 +61,14 @@ class KeyedTable:
         (self.spark.createDataFrame([(batch_id,)], "batch_id STRING")
          .coalesce(1).write.mode("append").parquet(f"{self.root}/_batches"))
 
-    def merge(self, batch: DataFrame, batch_id: str, combine: Combine) -> bool:
+    def merge(self, batch: DataFrame, batch_id: str, combine: Combine, done: set[str] | None = None) -> bool:
         """Merge ``batch`` under ``combine(current_rows, batch_rows)``, which
         returns one row per key in the table layout.  Returns False when the
-        batch was merged before."""
-        if batch_id in self.merged_batches():
+        batch was merged before (``done`` may pass the known batch ids)."""
+        if batch_id in (self.merged_batches() if done is None else done):
             return False
         cols = [f.split()[0] for f in self.schema.split(",")]
-        staged_batch = batch.withColumn(BUCKET, self._bucket())
+        staged_batch = batch.withColumn(BUCKET, self._bucket()).persist(StorageLevel.MEMORY_AND_DISK)
         touched = [r[0] for r in staged_batch.select(BUCKET).distinct().collect()]
         current = self._read_raw()
         if current is None:
@@ -80,9 +81,11 @@ class KeyedTable:
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
             (self.spark.read.parquet(staging).select(*cols, BUCKET)
+             .repartition(len(touched) or 1, BUCKET)
              .write.mode("overwrite").partitionBy(BUCKET).parquet(self.root))
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+            staged_batch.unpersist()
         self._log(batch_id)
         return True
 
@@ -97,3 +100,17 @@ def keep_greatest(keys: Sequence[str], rank_fields: Callable[[], list], columns:
         top = F.max(F.struct(*fields, *[F.col(c).alias(c) for c in carry]))
         return rows.groupBy(*keys).agg(top.alias("_t")).select(*keys, *[F.col(f"_t.{c}").alias(c) for c in carry])
     return combine
+
+
+def stage_batches(df: DataFrame, batch_col: str, root: str) -> list[str]:
+    """Write ``df`` once, partitioned by ``batch_col``, under ``root`` and
+    return the batch values in ascending order.  Each batch is then read as
+    one pruned partition instead of filtering the whole input per batch."""
+    df.write.mode("overwrite").partitionBy(batch_col).parquet(root)
+    spark = df.sparkSession
+    return sorted(r[0] for r in spark.read.parquet(root).select(F.col(batch_col).cast("string")).distinct().collect())
+
+
+def read_batch(spark: SparkSession, root: str, batch_col: str, value: str, schema: str) -> DataFrame:
+    """One staged batch (the partition folder ``batch_col=value``)."""
+    return spark.read.schema(schema).parquet(f"{root}/{batch_col}={value}")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.operators.grouping import null_safe_join_cond
-from tidings.operators.merge import KeyedTable, keep_greatest
+from tidings.operators.merge import KeyedTable, keep_greatest, read_batch, stage_batches
 from tidings.plans.announcements import version_order
 from tidings.plans.companies import RECORD_COLUMNS, current_status, is_active
 from tidings.plans.extract import ANNOUNCEMENT_COLUMNS
@@ -70,8 +70,9 @@ def combine_registry_day(current: DataFrame, day: DataFrame) -> DataFrame:
     )
 
 
-def day_groups(lines: DataFrame, day: str) -> DataFrame:
-    parsed = parse_landed(lines.where(F.col("dt") == F.lit(day)), keep=("dt",))
+def day_groups(day_lines: DataFrame, day: str) -> DataFrame:
+    """One day's group counts in registry layout."""
+    parsed = parse_landed(day_lines.select(F.lit(day).alias("dt"), "line"), keep=("dt",))
     return parsed.groupBy("event_type", "subject_id").agg(
         F.lit(day).alias("first_dt"), F.lit(day).alias("last_dt"), F.lit(1).alias("days"),
         F.count(F.lit(1)).alias("events"))
@@ -79,14 +80,20 @@ def day_groups(lines: DataFrame, day: str) -> DataFrame:
 
 def merge_registry_days(table: KeyedTable, lines: DataFrame) -> list[str]:
     """Merge every landed day not yet merged, in ascending order; returns the
-    days merged by this call.  A restart resumes at the first unmerged day."""
+    days merged by this call.  A restart resumes at the first unmerged day.
+
+    The lines are staged once by day under the table folder, so each merge
+    reads a single day partition."""
+    spark = lines.sparkSession
+    staging = f"{table.root}/_days"
+    days = stage_batches(lines.select("line", "dt"), "dt", staging)
     done = table.merged_batches()
-    days = sorted(r[0] for r in lines.select("dt").distinct().collect())
     merged = []
     for day in days:
         if day in done:
             continue
-        table.merge(day_groups(lines, day), day, combine_registry_day)
+        day_lines = read_batch(spark, staging, "dt", day, "line STRING")
+        table.merge(day_groups(day_lines, day), day, combine_registry_day, done=done)
         merged.append(day)
     return merged
 
@@ -104,16 +111,22 @@ def mirror_table(spark: SparkSession, root: str, buckets: int = 16) -> KeyedTabl
 
 def merge_increments(table: KeyedTable, announcements: DataFrame) -> list[str]:
     """Merge daily change increments (rows grouped by the calendar date of
-    ``created_at``) in ascending date order; the newest version wins."""
-    inc = announcements.withColumn("_day", F.date_format(F.col("created_at").cast("date"), "yyyyMMdd"))
-    days = sorted(r[0] for r in inc.select("_day").distinct().collect())
+    ``created_at``) in ascending date order; the newest version wins.
+
+    The increments are staged once by date under the table folder, so each
+    merge reads a single increment partition."""
+    spark = announcements.sparkSession
+    staging = f"{table.root}/_increments"
+    inc = announcements.select(*ANNOUNCEMENT_COLUMNS,
+                               F.date_format(F.col("created_at").cast("date"), "yyyyMMdd").alias("inc_day"))
+    days = stage_batches(inc, "inc_day", staging)
     done = table.merged_batches()
     rule = keep_greatest(["announcement_id"], version_order, ANNOUNCEMENT_COLUMNS)
     merged = []
     for day in days:
         if day in done:
             continue
-        table.merge(inc.where(F.col("_day") == F.lit(day)).select(*ANNOUNCEMENT_COLUMNS), day, rule)
+        table.merge(read_batch(spark, staging, "inc_day", day, ANNOUNCEMENT_SCHEMA), day, rule, done=done)
         merged.append(day)
     return merged
 
