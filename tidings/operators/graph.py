@@ -1,7 +1,7 @@
 """Graph operators over edge frames: connected components and multi-source
 nearest-neighbour search.
 
-Both iterate joins and aggregations on the driver's loop, one shuffle round
+Both iterate joins and aggregations in a loop on Spark's driver, one shuffle round
 per step, and cut the lineage every round with a reliable checkpoint in the
 session's checkpoint folder, so a lost executor recomputes one round, not
 the whole history.

@@ -19,7 +19,7 @@ from tidings.functions.labels import event_polarity
 from tidings.sources.tables import read_table
 
 # Hashed feature space: the model holds (classes x features) coefficients,
-# which the driver aggregates, so it stays moderate.
+# which Spark's driver aggregates, so it stays moderate.
 HASH_FEATURES = 1 << 14
 
 

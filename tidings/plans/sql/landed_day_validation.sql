@@ -19,7 +19,7 @@ WITH parsed AS (
                 ELSE 0 END AS bad
     FROM parsed p
 )
-SELECT dt, count(*) AS lines, sum(bad) AS malformed,
+SELECT dt, count(*) AS lines, CAST(sum(bad) AS BIGINT) AS malformed,
        count(*) - count(DISTINCT line) AS repeated,
        count(*) FILTER (WHERE id IS NULL) AS null_ids,
        count(*) FILTER (WHERE subject_id IS NULL OR subject_id = '') AS null_subjects,

@@ -45,7 +45,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def latest_value(df: DataFrame, column: str = "dt"):
-    """Greatest value of ``column`` (one scalar brought to the driver)."""
+    """Greatest value of ``column`` (one scalar brought to Spark's driver)."""
     return df.agg(F.max(column).alias("v")).first()["v"]
 
 
