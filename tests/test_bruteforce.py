@@ -200,3 +200,63 @@ def test_spread_numbering_matches_window_on_a_hot_company(spark):
         tuple(r) for r in window.collect())
     hot = spread.where("company_id = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
     assert hot > 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_components_match_union_find(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    rows = duckdb.sql(f"SELECT subject_id, object_id FROM '{root}/announcement_events.parquet'").fetchall()
+    parent = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for pair in rows:
+        for v in pair:
+            if v not in (None, ""):
+                parent.setdefault(v, v)
+    for s, o in rows:
+        if s not in (None, "") and o not in (None, ""):
+            a, b = find(s), find(o)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    comp = {v: find(v) for v in parent}
+    size = collections.Counter(comp.values())
+    smallest = {}
+    for v, c in comp.items():
+        smallest[c] = min(smallest.get(c, v), v)
+    want = {(v, smallest[comp[v]], size[comp[v]]) for v in parent}
+    got = {tuple(r) for r in relations.company_relation_components(spark, root).collect()}
+    assert got == want
+
+
+def test_components_on_a_long_chain(spark):
+    from pyspark.sql import functions as F
+
+    from tidings.operators.graph import connected_components
+
+    n = 300
+    ids = spark.range(0, n).select(F.format_string("n%05d", F.col("id")).alias("node"))
+    edges = spark.range(0, n - 1).select(F.format_string("n%05d", F.col("id") + 1).alias("src"),
+                                         F.format_string("n%05d", F.col("id")).alias("dst"))
+    comp = connected_components(ids, edges)
+    assert {r.component for r in comp.collect()} == {"n00000"}
+
+
+def test_nearest_sources_on_a_chain(spark):
+    from pyspark.sql import functions as F
+
+    from tidings.operators.graph import nearest_sources
+
+    ids = spark.range(0, 50).select(F.format_string("n%03d", F.col("id")).alias("node"))
+    edges = spark.range(0, 49).select(F.format_string("n%03d", F.col("id")).alias("src"),
+                                      F.format_string("n%03d", F.col("id") + 1).alias("dst"))
+    sources = spark.createDataFrame([("n000",), ("n010",)], "node string")
+    got = {(r.node, r.source, r.hops) for r in nearest_sources(ids, edges, sources, 3).collect()}
+    want = {("n000", "n000", 0), ("n010", "n010", 0), ("n001", "n000", 1), ("n002", "n000", 2),
+            ("n003", "n000", 3), ("n009", "n010", 1), ("n008", "n010", 2), ("n007", "n010", 3),
+            ("n011", "n010", 1), ("n012", "n010", 2), ("n013", "n010", 3)}
+    assert got == want

@@ -46,13 +46,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     for _ in range(max_rounds):
         cand = both.join(labels, both["src"] == labels["node"]).select(both["dst"].alias("node"), "label")
         prop = labels.unionByName(cand).groupBy("node").agg(F.min("label").alias("label"))
-        a, b = prop.alias("a"), prop.alias("b")
-        jumped = (a.join(b, F.col("a.label") == F.col("b.node"), "left")
-                  .select(F.col("a.node").alias("node"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")))
+        hop = prop.select(F.col("node").alias("_via"), F.col("label").alias("_via_label"))
+        jumped = (prop.join(hop, prop["label"] == hop["_via"], "left")
+                  .select("node", F.least(F.col("label"), F.coalesce(F.col("_via_label"), F.col("label"))).alias("label")))
         new = jumped.checkpoint()
-        changed = (new.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
+        old = labels.select(F.col("node"), F.col("label").alias("_old"))
+        changed = new.join(old, "node").where(F.col("label") != F.col("_old")).limit(1).count()
         labels = new
         if not changed:
             return labels.select("node", F.col("label").alias("component"))
