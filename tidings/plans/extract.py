@@ -136,12 +136,17 @@ def late_rows_rerun_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphans(events: DataFrame, announcements: DataFrame) -> DataFrame:
-    """Events whose announcement id is NULL or unknown, with the reason."""
+    """Events whose announcement id is NULL or unknown, with the reason.
+
+    NULL ids are set aside before the anti join: they can never match, and
+    sent through the join they would all hash to one task.
+    """
     known = announcements.select("announcement_id").distinct()
-    return (events.join(known, "announcement_id", "left_anti")
-            .select(*EVENT_COLUMNS,
-                    F.when(F.col("announcement_id").isNull(), F.lit("no_announcement_id"))
-                    .otherwise(F.lit("unknown_announcement")).alias("reason")))
+    missing = events.where(F.col("announcement_id").isNull()).select(
+        *EVENT_COLUMNS, F.lit("no_announcement_id").alias("reason"))
+    unknown = (events.where(F.col("announcement_id").isNotNull()).join(known, "announcement_id", "left_anti")
+               .select(*EVENT_COLUMNS, F.lit("unknown_announcement").alias("reason")))
+    return missing.unionByName(unknown)
 
 
 def quarantine_orphans(events: DataFrame, announcements: DataFrame, path: str) -> DataFrame:
