@@ -1,7 +1,10 @@
 """Keyed tables updated in place by merging batches.
 
-A keyed table is a Parquet folder partitioned into hash buckets of its key.
-Merging a batch rewrites only the buckets the batch touches: the touched
+A keyed table is a Parquet folder partitioned into buckets of its key: hash
+buckets by default, or any bucket expression with locality for the expected
+batches (the business day for day-keyed results, id ranges for tables whose
+new rows carry growing ids).  Merging a batch rewrites only the buckets the
+batch touches: the touched
 buckets are read (partition-pruned), combined with the batch, materialized
 in a staging folder under the table, and written back with a dynamic
 partition overwrite, so every other bucket stays as it is.  Each merged
@@ -26,19 +29,23 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 class KeyedTable:
     """A table at ``root`` keyed by ``keys`` with row layout ``schema`` (DDL)."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: str, buckets: int = 16,
+                 bucket_by: Callable[[], F.Column] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
         self.buckets = buckets
+        self.bucket_by = bucket_by
 
     def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        if self.bucket_by is not None:
+            return F.coalesce(self.bucket_by().cast("string"), F.lit("none"))
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("string")
 
     def _read_raw(self) -> DataFrame | None:
         try:
-            return (self.spark.read.schema(f"{self.schema}, {BUCKET} INT")
+            return (self.spark.read.schema(f"{self.schema}, {BUCKET} STRING")
                     .option("basePath", self.root).parquet(self.root))
         except AnalysisException:
             return None
@@ -72,7 +79,7 @@ class KeyedTable:
         touched = [r[0] for r in staged_batch.select(BUCKET).distinct().collect()]
         current = self._read_raw()
         if current is None:
-            current = self.spark.createDataFrame([], f"{self.schema}, {BUCKET} INT")
+            current = self.spark.createDataFrame([], f"{self.schema}, {BUCKET} STRING")
         current = current.where(F.col(BUCKET).isin(touched)) if touched else current.limit(0)
         merged = combine(current.drop(BUCKET), staged_batch.drop(BUCKET)).select(*cols)
         staging = f"{self.root}/_staging/{batch_id}"

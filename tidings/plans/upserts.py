@@ -105,8 +105,12 @@ def event_registry_upsert(spark: SparkSession, root: str, table_root: str | None
     return table.read()
 
 
-def mirror_table(spark: SparkSession, root: str, buckets: int = 16) -> KeyedTable:
-    return KeyedTable(spark, root, ["announcement_id"], ANNOUNCEMENT_SCHEMA, buckets)
+def mirror_table(spark: SparkSession, root: str, id_range: int = 100_000) -> KeyedTable:
+    """The mirror, bucketed by ranges of ``id_range`` announcement ids: ids
+    grow with time, so a day's new announcements land in the newest ranges
+    and a daily merge rewrites few buckets."""
+    return KeyedTable(spark, root, ["announcement_id"], ANNOUNCEMENT_SCHEMA,
+                      bucket_by=lambda: F.floor(F.col("announcement_id") / F.lit(id_range)).cast("bigint"))
 
 
 def merge_increments(table: KeyedTable, announcements: DataFrame) -> list[str]:
