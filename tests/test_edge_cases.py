@@ -204,3 +204,16 @@ def test_daily_run_rerun_leaves_same_outputs(spark, root, scratch):
     assert run.report_count("2024-03-15") == len(first)
     with pytest.raises(LookupError):
         DailyRun(spark, os.path.join(scratch, "empty-run")).landed_day("20240315")
+
+
+def test_catalog_day_overwrite_and_latest_partition(spark, scratch):
+    from tidings.sources.partitions import create_day_table, latest_partition, overwrite_table_day
+
+    location = os.path.join(scratch, "catalog-days")
+    create_day_table(spark, "digest_days", "line STRING", location)
+    overwrite_table_day(spark.createDataFrame([("a",), ("b",)], "line string"), "digest_days", "20240101")
+    overwrite_table_day(spark.createDataFrame([("c",)], "line string"), "digest_days", "20240102")
+    overwrite_table_day(spark.createDataFrame([], "line string"), "digest_days", "20240101")
+    rows = sorted(tuple(r) for r in spark.table("digest_days").collect())
+    assert rows == [("c", "20240102")]
+    assert latest_partition(spark, "digest_days") == "20240102"

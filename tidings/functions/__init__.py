@@ -14,6 +14,7 @@ from tidings.functions.labels import (
 )
 from tidings.functions.text import (
     array_to_text,
+    fold_company_name,
     norm_company_name,
     null_marker,
     strict_int,
@@ -32,6 +33,7 @@ __all__ = [
     "code_to_label",
     "cutoff_bounds",
     "event_polarity",
+    "fold_company_name",
     "keyword_priority_flag",
     "listing_type_resolve",
     "norm_company_name",

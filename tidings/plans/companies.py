@@ -118,10 +118,9 @@ def score_by_status(spark: SparkSession, root: str) -> DataFrame:
 def status_priority_flag(spark: SparkSession, root: str) -> DataFrame:
     """Each record with the position of 存续 in its status and its priority flag."""
     scores = read_table(spark, root, "company_scores")
-    pos = substring_position("status")
     return scores.select(
-        "company_id", "status", pos.alias("position"),
-        F.when(pos > 0, F.lit(2)).otherwise(F.lit(1)).alias("flag"),
+        "company_id", "status", substring_position("status").alias("position"),
+        keyword_priority_flag("status").alias("flag"),
     )
 
 
@@ -146,17 +145,3 @@ def profile(scores: DataFrame, events: DataFrame) -> DataFrame:
 def company_profile(spark: SparkSession, root: str) -> DataFrame:
     """Current status of each company with its event and unfavourable-event counts."""
     return profile(read_table(spark, root, "company_scores"), read_table(spark, root, "announcement_events"))
-
-
-__all__ = [
-    "company_profile",
-    "company_status_ranking",
-    "company_status_summary",
-    "current_company_status",
-    "current_status",
-    "keyword_priority_flag",
-    "rank_status_records",
-    "run_status_ranking",
-    "score_by_status",
-    "status_priority_flag",
-]

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.sources.partitions import list_partitions, overwrite_day, read_days
+from tidings.sources.partitions import create_day_table, overwrite_day, read_days, register_partitions
 from tidings.sources.tables import read_table, work_dir
 
 
@@ -41,11 +41,9 @@ def land_and_register(spark: SparkSession, lines: DataFrame, table: str, locatio
     """Create a catalog table partitioned by ``dt`` at ``location``, land the
     lines there as text day folders without telling the catalog, then recover
     the partitions; returns the partitions the catalog lists."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (value STRING, dt STRING) USING text "
-              f"PARTITIONED BY (dt) LOCATION '{location}'")
+    create_day_table(spark, table, "value STRING", location, fmt="text")
     lines.select(F.col("line").alias("value"), "dt").write.mode("append").partitionBy("dt").text(location)
-    spark.catalog.recoverPartitions(table)
-    return list_partitions(spark, table)
+    return register_partitions(spark, table)
 
 
 def partition_registration(spark: SparkSession, root: str) -> DataFrame:
