@@ -49,7 +49,7 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column
 
 
 def row_number_spread(df: DataFrame, key: str, order: Sequence[Column], name: str = "rk",
-                      partitions: int | None = None, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+                      partitions: int | None = None) -> DataFrame:
     """Number each key's rows from 1 in ``order`` without gathering a key in
     one task.
 
@@ -60,9 +60,12 @@ def row_number_spread(df: DataFrame, key: str, order: Sequence[Column], name: st
     sizes gives every slice the number of rows of its key in earlier
     partitions.  ``order`` should cover every column, so that rows are tied
     only when they are identical and the numbering is reproducible.
-    """
-    from tidings.operators.joins import broadcast_if_small
 
+    Both branches read the same range exchange, which Spark reuses within the
+    query; the slice table has about one row per key, and adaptive execution
+    broadcasts it when it is small or else joins on (partition, key), which
+    spreads a hot key as well.
+    """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(key).asc_nulls_first(), *order]
@@ -73,7 +76,6 @@ def row_number_spread(df: DataFrame, key: str, order: Sequence[Column], name: st
     before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select("_pid", F.col(key).alias("_key"), "_first",
                             F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
-    offsets = broadcast_if_small(offsets, max_broadcast_rows)
     joined = spread.join(offsets, (spread["_pid"] == offsets["_pid"]) & spread[key].eqNullSafe(offsets["_key"]))
     return joined.select(*[spread[c] for c in df.columns],
                          (F.col("_offset") + (spread["_mid"] - F.col("_first")) + 1).cast("int").alias(name))
