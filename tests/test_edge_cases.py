@@ -217,3 +217,13 @@ def test_catalog_day_overwrite_and_latest_partition(spark, scratch):
     rows = sorted(tuple(r) for r in spark.table("digest_days").collect())
     assert rows == [("c", "20240102")]
     assert latest_partition(spark, "digest_days") == "20240102"
+
+
+def test_daily_run_on_a_day_without_events(spark, root, scratch):
+    from tidings.plans.daily_run import DailyRun, table_extractor
+    from tidings.plans.listings import directory
+
+    run = DailyRun(spark, os.path.join(scratch, "quiet-day"))
+    rows = run.run(table_extractor(root), directory(spark, root), "2030-01-01")
+    assert rows.count() == 0
+    assert run.report_count("2030-01-01") == 0
