@@ -57,6 +57,13 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema)
         return df.drop(BUCKET)
 
+    def read_buckets(self, buckets: Sequence[str]) -> DataFrame:
+        """Rows of the given buckets only (a partition-pruned read)."""
+        df = self._read_raw()
+        if df is None or not buckets:
+            return self.spark.createDataFrame([], self.schema)
+        return df.where(F.col(BUCKET).isin(list(buckets))).drop(BUCKET)
+
     def merged_batches(self) -> set[str]:
         try:
             log = self.spark.read.schema("batch_id STRING").parquet(f"{self.root}/_batches")
