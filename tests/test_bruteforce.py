@@ -1,4 +1,4 @@
-"""Jobs without a reference statement, checked against plain-Python
+"""Jobs without a expected-result statement, checked against plain-Python
 versions computed on the driver from small tables."""
 
 from __future__ import annotations
