@@ -227,3 +227,11 @@ def test_daily_run_on_a_day_without_events(spark, root, scratch):
     rows = run.run(table_extractor(root), directory(spark, root), "2030-01-01")
     assert rows.count() == 0
     assert run.report_count("2030-01-01") == 0
+
+
+def test_day_parameters_accept_both_spellings(spark, root):
+    from tidings.plans.digest import event_heat
+
+    a = sorted(tuple(r) for r in event_heat(spark, root, "2024-03-20").collect())
+    b = sorted(tuple(r) for r in event_heat(spark, root, "20240320").collect())
+    assert a == b and a

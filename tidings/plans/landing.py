@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidings.functions.calendar import day_key
 from tidings.functions.text import NULL_TEXT
 from tidings.sources.landed import LANDING_COLUMNS, line_fields, parse_landed
 from tidings.sources.tables import latest_value, read_table, require_day
@@ -17,6 +18,8 @@ def select_day(lines: DataFrame, day: str | None = None, check: bool = True) ->
     groups and a folder-partitioned table prunes partitions.  Raises when the
     requested day has no lines.
     """
+    if day is not None:
+        day = day_key(day)
     if day is None:
         day = latest_value(lines, "dt")
         if day is None:
