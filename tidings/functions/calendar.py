@@ -32,7 +32,7 @@ def business_day(col: Column | str, cutoff: str = CUTOFF) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     shifted = c.cast("timestamp_ntz") + F.expr(f"INTERVAL {_shift_minutes(cutoff)} MINUTES")
-    return F.regexp_replace(shifted.cast("date").cast("string"), "-", "")
+    return F.replace(shifted.cast("date").cast("string"), F.lit("-"), F.lit(""))
 
 
 def _as_date(run_date: str | _dt.date) -> _dt.date:
