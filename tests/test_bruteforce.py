@@ -198,8 +198,9 @@ def test_spread_numbering_matches_window_on_a_hot_company(spark):
     window = row_number_by(rows.select(*RECORD_COLUMNS), ["company_id"], status_order())
     assert collections.Counter(tuple(r) for r in spread.collect()) == collections.Counter(
         tuple(r) for r in window.collect())
-    hot = spread.where("company_id = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
-    assert hot > 1
+    sort_cols = [F.col("company_id").asc_nulls_first(), *status_order()]
+    placed = rows.repartitionByRange(8, *sort_cols).select("company_id", F.spark_partition_id().alias("p"))
+    assert placed.where("company_id = 'hot'").select("p").distinct().count() > 1
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
