@@ -261,3 +261,62 @@ def test_nearest_sources_on_a_chain(spark):
             ("n003", "n000", 3), ("n009", "n010", 1), ("n008", "n010", 2), ("n007", "n010", 3),
             ("n011", "n010", 1), ("n012", "n010", 2), ("n013", "n010", 3)}
     assert got == want
+
+
+def _fold(name: str) -> str:
+    """Plain-Python version of the folded matching key."""
+    out = []
+    for ch in name:
+        code = ord(ch)
+        if 0xFF01 <= code <= 0xFF5E:
+            ch = chr(code - 0xFEE0)
+        elif ch == "　":
+            ch = " "
+        out.append(ch)
+    return "".join(c for c in "".join(out) if not c.isspace()).lower()
+
+
+def test_fuzzy_listing_match_matches_python(spark, any_root):
+    from tidings.plans.listings import fuzzy_listing_match
+
+    dir_rows = directory(spark, any_root).collect()
+    exact = {r.company_name: sorted(r.tags) for r in dir_rows if r.company_name is not None}
+    folded = {}
+    for name, tags in exact.items():
+        key = _fold(name)
+        best, all_tags = folded.get(key, (name, []))
+        folded[key] = (min(best, name), all_tags + tags)
+    subjects = duckdb.sql(f"""
+        SELECT nullif(string_split(line, chr(1))[3], '\\N') AS s, count(*)
+        FROM '{any_root}/landed_lines.parquet' GROUP BY 1""").fetchall()
+    want = {}
+    for s, n in subjects:
+        if s is None:
+            continue
+        if s in exact:
+            want[s] = (s, "exact", exact[s], n)
+        elif _fold(s) in folded:
+            m, tags = folded[_fold(s)]
+            want[s] = (m, "folded", sorted(tags), n)
+        else:
+            want[s] = (None, "none", None, n)
+    got = {r.event_subject: (r.matched_name, r.method, r.tags, r.events)
+           for r in fuzzy_listing_match(spark, any_root).collect()}
+    assert got == want
+
+
+def test_title_models_report_accuracy_and_cover_their_targets(spark, small_root):
+    from tidings.functions.labels import event_polarity
+    from tidings.plans.models import classify_polarity, title_type_model
+
+    events, ann = read_table(spark, small_root, "announcement_events"), read_table(spark, small_root, "announcements")
+    pol, acc = classify_polarity(events, ann)
+    assert 0.0 <= acc <= 1.0
+    titled = ann.select("announcement_id").distinct()
+    unknown = events.where(event_polarity("event_type") == "").join(titled, "announcement_id")
+    assert pol.count() == unknown.count()
+    assert {r.predicted_polarity for r in pol.collect()} <= {"利好", "利空", "中性"}
+    types, acc2 = title_type_model(events, ann)
+    assert 0.0 <= acc2 <= 1.0
+    bare = titled.join(events.select("announcement_id").distinct(), "announcement_id", "left_anti")
+    assert types.count() == bare.count()
