@@ -102,3 +102,11 @@ def test_command_line_lists_and_runs(spark, root, scratch, capsys):
     out = os.path.join(scratch, "cli-out")
     main(["event_heat", root, out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_command_line_day_option(spark, root, scratch):
+    from tidings.__main__ import main
+
+    out = os.path.join(scratch, "cli-day")
+    main(["event_digest", root, out, "--day", "20240320"])
+    assert spark.read.parquet(out).count() > 0

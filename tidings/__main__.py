@@ -1,12 +1,16 @@
 """Run one named job and write its result.
 
-    python -m tidings <job> <data_root> <output_path> [--format parquet|csv|json]
+    python -m tidings <job> <data_root> <output_path> [--format parquet|csv|json] [--day yyyyMMdd]
     python -m tidings --list
+
+``--day`` sets the business day of jobs that take one (their ``run_date``,
+``dt`` or ``day`` parameter).
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +24,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_root", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--day", help="business day for jobs that take one")
     parser.add_argument("--list", action="store_true", help="list the job names")
     ns = parser.parse_args(argv)
     if ns.list or not ns.job:
@@ -28,7 +33,15 @@ def main(argv: list[str] | None = None) -> None:
     if not (ns.data_root and ns.output):
         parser.error("job, data_root and output are required")
     spark = SparkSession.builder.appName(f"tidings-{ns.job}").getOrCreate()
-    df = QUERIES[ns.job](spark, ns.data_root)
+    job = QUERIES[ns.job]
+    kwargs = {}
+    if ns.day:
+        params = inspect.signature(job).parameters
+        name = next((p for p in ("run_date", "dt", "day") if p in params), None)
+        if name is None:
+            parser.error(f"{ns.job} takes no business day")
+        kwargs[name] = ns.day
+    df = job(spark, ns.data_root, **kwargs)
     writer = df.write.mode("errorifexists")
     if ns.format == "csv":
         writer = writer.option("header", "true")
