@@ -81,3 +81,21 @@ def test_backfill_publish_has_no_duplicates(spark, small_root, scratch):
     publish_backfill(spark, small_root, target)
     again = publish_backfill(spark, small_root, target)
     assert again.count() == digest_backfill(spark, small_root).count()
+
+
+def test_catch_up_equals_day_by_day(spark, small_root, scratch):
+    lines = read_table(spark, small_root, "landed_lines")
+    days = sorted(r[0] for r in lines.select("dt").distinct().collect())
+    step = registry_table(spark, os.path.join(scratch, "registry-steps"))
+    merge_registry_days(step, lines)
+    fast = registry_table(spark, os.path.join(scratch, "registry-catch-up"))
+    merge_registry_days(fast, lines.where(F.col("dt") <= days[4]))
+    assert merge_registry_days(fast, lines, catch_up=True) == days[5:]
+    assert merge_registry_days(fast, lines, catch_up=True) == []
+    assert _rows(fast.read()) == _rows(step.read())
+
+    ann = read_table(spark, small_root, "announcements")
+    mirror = mirror_table(spark, os.path.join(scratch, "mirror-catch-up"))
+    assert merge_increments(mirror, ann, catch_up=True)
+    assert merge_increments(mirror, ann, catch_up=True) == []
+    assert _rows(mirror.read()) == _rows(latest_versions(ann))

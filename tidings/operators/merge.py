@@ -71,14 +71,17 @@ class KeyedTable:
             return set()
         return {r[0] for r in log.distinct().collect()}
 
-    def _log(self, batch_id: str) -> None:
-        (self.spark.createDataFrame([(batch_id,)], "batch_id STRING")
+    def _log(self, *batch_ids: str) -> None:
+        (self.spark.createDataFrame([(b,) for b in batch_ids], "batch_id STRING")
          .coalesce(1).write.mode("append").parquet(f"{self.root}/_batches"))
 
-    def merge(self, batch: DataFrame, batch_id: str, combine: Combine, done: set[str] | None = None) -> bool:
+    def merge(self, batch: DataFrame, batch_id: str, combine: Combine, done: set[str] | None = None,
+              covers: Sequence[str] = ()) -> bool:
         """Merge ``batch`` under ``combine(current_rows, batch_rows)``, which
         returns one row per key in the table layout.  Returns False when the
-        batch was merged before (``done`` may pass the known batch ids)."""
+        batch was merged before (``done`` may pass the known batch ids).
+        ``covers`` lists further batch ids this merge stands for; they are
+        logged with it."""
         if batch_id in (self.merged_batches() if done is None else done):
             return False
         cols = [f.split()[0] for f in self.schema.split(",")]
@@ -100,7 +103,7 @@ class KeyedTable:
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
             staged_batch.unpersist()
-        self._log(batch_id)
+        self._log(batch_id, *covers)
         return True
 
 

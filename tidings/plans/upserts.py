@@ -78,16 +78,28 @@ def day_groups(day_lines: DataFrame, day: str) -> DataFrame:
         F.count(F.lit(1)).alias("events"))
 
 
-def merge_registry_days(table: KeyedTable, lines: DataFrame) -> list[str]:
+def merge_registry_days(table: KeyedTable, lines: DataFrame, catch_up: bool = False) -> list[str]:
     """Merge every landed day not yet merged, in ascending order; returns the
     days merged by this call.  A restart resumes at the first unmerged day.
 
     The lines are staged once by day under the table folder, so each merge
-    reads a single day partition."""
+    reads a single day partition.  With ``catch_up`` all pending days are
+    folded in one merge (one rewrite instead of one per day); pending days
+    always follow the merged ones, so the result is the same.
+    """
     spark = lines.sparkSession
     staging = f"{table.root}/_days"
     days = stage_batches(lines.select("line", "dt"), "dt", staging)
     done = table.merged_batches()
+    pending = [d for d in days if d not in done]
+    if catch_up and pending:
+        rows = spark.read.schema("line STRING, dt STRING").option("basePath", staging).parquet(staging)
+        parsed = parse_landed(rows.where(F.col("dt").isin(pending)), keep=("dt",))
+        groups = parsed.groupBy("event_type", "subject_id").agg(
+            F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"),
+            F.countDistinct("dt").cast("int").alias("days"), F.count(F.lit(1)).alias("events"))
+        table.merge(groups, pending[0], combine_registry_day, done=done, covers=pending[1:])
+        return pending
     merged = []
     for day in days:
         if day in done:
@@ -113,12 +125,15 @@ def mirror_table(spark: SparkSession, root: str, id_range: int = 100_000) -> Key
                       bucket_by=lambda: F.floor(F.col("announcement_id") / F.lit(id_range)).cast("bigint"))
 
 
-def merge_increments(table: KeyedTable, announcements: DataFrame) -> list[str]:
+def merge_increments(table: KeyedTable, announcements: DataFrame, catch_up: bool = False) -> list[str]:
     """Merge daily change increments (rows grouped by the calendar date of
     ``created_at``) in ascending date order; the newest version wins.
 
     The increments are staged once by date under the table folder, so each
-    merge reads a single increment partition."""
+    merge reads a single increment partition.  With ``catch_up`` all pending
+    increments are merged in one pass: the newest-version rule does not
+    depend on merge order, so the result is the same.
+    """
     spark = announcements.sparkSession
     staging = f"{table.root}/_increments"
     inc = announcements.select(*ANNOUNCEMENT_COLUMNS,
@@ -126,6 +141,12 @@ def merge_increments(table: KeyedTable, announcements: DataFrame) -> list[str]:
     days = stage_batches(inc, "inc_day", staging)
     done = table.merged_batches()
     rule = keep_greatest(["announcement_id"], version_order, ANNOUNCEMENT_COLUMNS)
+    pending = [d for d in days if d not in done]
+    if catch_up and pending:
+        rows = spark.read.schema(f"{ANNOUNCEMENT_SCHEMA}, inc_day STRING").option("basePath", staging).parquet(staging)
+        batch = rows.where(F.col("inc_day").isin(pending)).select(*ANNOUNCEMENT_COLUMNS)
+        table.merge(batch, pending[0], rule, done=done, covers=pending[1:])
+        return pending
     merged = []
     for day in days:
         if day in done:
