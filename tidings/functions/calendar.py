@@ -43,12 +43,16 @@ def _as_date(run_date: str | _dt.date) -> _dt.date:
     return _dt.datetime.strptime(text, fmt).date()
 
 
-def cutoff_bounds(run_date: str | _dt.date, cutoff: str = CUTOFF) -> tuple[Column, Column]:
-    """``timestamp_ntz`` literals bounding the business day ``run_date``:
-    ``[run_date - 1 day cutoff, run_date cutoff)``."""
+def window_text(run_date: str | _dt.date, cutoff: str = CUTOFF) -> tuple[str, str]:
+    """Wall-clock bounds of the business day ``run_date`` as
+    ``yyyy-MM-dd HH:mm:ss`` text: ``[run_date - 1 day cutoff, run_date cutoff)``."""
     day = _as_date(run_date)
-    lo = f"{(day - _dt.timedelta(days=1)).isoformat()} {cutoff}"
-    hi = f"{day.isoformat()} {cutoff}"
+    return f"{(day - _dt.timedelta(days=1)).isoformat()} {cutoff}", f"{day.isoformat()} {cutoff}"
+
+
+def cutoff_bounds(run_date: str | _dt.date, cutoff: str = CUTOFF) -> tuple[Column, Column]:
+    """``timestamp_ntz`` literals bounding the business day ``run_date``."""
+    lo, hi = window_text(run_date, cutoff)
     return F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz")
 
 
