@@ -14,12 +14,10 @@ number of days is produced by one join.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.functions.calendar import CUTOFF, business_day, day_key, window_filter
+from tidings.functions.calendar import CUTOFF, business_day, window_filter
 from tidings.functions.text import strip_delimiters
 from tidings.sources.landed import LANDING_COLUMNS, LANDING_TYPES
 from tidings.sources.tables import read_table
@@ -188,13 +186,6 @@ def event_type_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     return type_day_counts(multi_day_extract(spark, root))
 
 
-def run_dates(first: str, last: str) -> list[str]:
-    """``yyyyMMdd`` days from ``first`` to ``last`` inclusive."""
-    a = _dt.datetime.strptime(day_key(first), "%Y%m%d").date()
-    b = _dt.datetime.strptime(day_key(last), "%Y%m%d").date()
-    return [(a + _dt.timedelta(days=i)).strftime("%Y%m%d") for i in range((b - a).days + 1)]
-
-
 def land_all_days(extract: DataFrame, landing_root: str, catalog_table: str | None = None) -> list[str]:
     """Land every business day of an extract as U+0001 text under
     ``dt=yyyyMMdd`` folders, replacing only the days present, and register

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidings.functions.labels import listing_type_resolve
 from tidings.functions.text import fold_company_name, norm_company_name
 from tidings.operators.joins import broadcast_if_small
+from tidings.plans.landing import landed_all_days, scan_day
 from tidings.sources.tables import latest_value, read_table
 
 MARKET_TABLES = {"a": "listed_a", "h": "listed_h"}
@@ -72,8 +73,6 @@ def attach_tags(df: DataFrame, dir_df: DataFrame, name_col: str = "event_subject
 
 def subject_listing_enrich(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
     """Every landed event of a day with the market tags of its company name."""
-    from tidings.plans.landing import scan_day
-
     day = scan_day(read_table(spark, root, "landed_lines"), run_date)
     return attach_tags(day, directory(spark, root)).select(
         "id", "event_subject", "subject_id", "news_type", "event_type", "tags")
@@ -142,8 +141,6 @@ def name_mismatches(day: DataFrame, dir_df: DataFrame) -> DataFrame:
 
 def listing_name_mismatch(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
     """Event company names that differ from a listed name only by spacing or parenthesis width."""
-    from tidings.plans.landing import scan_day
-
     return name_mismatches(scan_day(read_table(spark, root, "landed_lines"), run_date), directory(spark, root))
 
 
@@ -182,6 +179,4 @@ def fuzzy_listing_match(spark: SparkSession, root: str) -> DataFrame:
     """Every event company name of the landed days with its listed match,
     exact or after folding width, spaces and case, and the listing type it
     gives the digest."""
-    from tidings.plans.landing import landed_all_days
-
     return fuzzy_matches(landed_all_days(spark, root), directory(spark, root))
