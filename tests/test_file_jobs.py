@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import collections
+import contextlib
+import io
 import os
 
 import pytest
@@ -110,3 +112,18 @@ def test_command_line_day_option(spark, root, scratch):
     out = os.path.join(scratch, "cli-day")
     main(["event_digest", root, out, "--day", "20240320"])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_newest_partition_scan_prunes(spark, root, scratch):
+    from tidings.sources.partitions import newest_partition_scan
+
+    folder = os.path.join(scratch, "listed-a-days")
+    listing = read_table(spark, root, "listed_a")
+    listing.write.mode("overwrite").partitionBy("dt").parquet(folder)
+    newest = newest_partition_scan(spark, folder, schema="company_name STRING, stock_code STRING, dt STRING")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        newest.explain()
+    plan = buf.getvalue()
+    assert "PartitionFilters: [isnotnull(dt" in plan and "= 20240325" in plan
+    assert newest.count() == listing.where("dt = '20240325'").count()
