@@ -108,12 +108,16 @@ def listing_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
 def coverage(listings: DataFrame, events: DataFrame) -> DataFrame:
     """Per market: listed names, names seen as event subjects, and their events.
 
-    Events are first counted per subject name (map-side combined); the join
-    then meets the bounded set of listed names.
+    The listed names are bounded by the markets, so they are broadcast (after
+    a size check) into the event scan: only events naming a listed company
+    reach the aggregation.
     """
     names = listings.where(F.col("company_name").isNotNull()).select("market", "company_name").distinct()
-    per_name = events.groupBy(F.col("event_subject").alias("company_name")).agg(F.count(F.lit(1)).alias("n"))
-    joined = names.join(per_name, "company_name", "left")
+    small = broadcast_if_small(names)
+    hits = (events.select("event_subject")
+            .join(small, events["event_subject"] == small["company_name"], "inner")
+            .groupBy("market", "company_name").agg(F.count(F.lit(1)).alias("n")))
+    joined = names.join(hits, ["market", "company_name"], "left")
     return joined.groupBy("market").agg(
         F.count(F.lit(1)).alias("companies"),
         F.count("n").alias("covered"),
