@@ -1,6 +1,6 @@
 """Column expressions: every function maps Columns to a Column and stays JVM-side."""
 
-from tidings.functions.calendar import business_day, cutoff_bounds, window_filter
+from tidings.functions.calendar import business_day, cutoff_bounds, day_key, window_filter, window_text
 from tidings.functions.labels import (
     DUAL_LISTED_LABEL,
     MARKET_LABELS,
@@ -32,6 +32,7 @@ __all__ = [
     "business_day",
     "code_to_label",
     "cutoff_bounds",
+    "day_key",
     "event_polarity",
     "fold_company_name",
     "keyword_priority_flag",
@@ -46,4 +47,5 @@ __all__ = [
     "trim_spaces",
     "url_host",
     "window_filter",
+    "window_text",
 ]
