@@ -31,31 +31,33 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
         e.select(F.col("b").alias("src"), F.col("a").alias("dst")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` where component is the smallest node of its
     connected component.
 
-    Each round propagates the smallest label across edges and then jumps
-    pointers (a node takes its label's label), which shortens long chains;
-    the loop ends when a round changes no label.
+    Each round, a node takes the smallest label around it and passes it on to
+    the node that its old label names, so that whole groups move at once;
+    then every node takes its label's label.  The loop ends when a round
+    changes no label, after a number of rounds that grows with the logarithm
+    of the longest path.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(nodes.sparkSession)
     both = undirected(edges).checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        cand = both.join(labels, both["src"] == labels["node"]).select(both["dst"].alias("node"), "label")
-        prop = labels.unionByName(cand).groupBy("node").agg(F.min("label").alias("label"))
-        hop = prop.select(F.col("node").alias("_via"), F.col("label").alias("_via_label"))
-        jumped = (prop.join(hop, prop["label"] == hop["_via"], "left")
-                  .select("node", F.least(F.col("label"), F.coalesce(F.col("_via_label"), F.col("label"))).alias("label")))
-        new = jumped.checkpoint()
-        old = labels.select(F.col("node"), F.col("label").alias("_old"))
-        changed = new.join(old, "node").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if not changed:
+    while True:
+        around = (both.join(labels, both["src"] == labels["node"])
+                  .select(both["dst"].alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("_old")))
+        seen = (labels.select("node", "label", F.col("label").alias("_old")).unionByName(around)
+                .groupBy("node").agg(F.min("label").alias("label"), F.max("_old").alias("_old")))
+        passed = seen.where(F.col("label") < F.col("_old")).select(
+            F.col("_old").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("_old"))
+        hooked = seen.unionByName(passed).groupBy("node").agg(F.min("label").alias("label"), F.max("_old").alias("_old"))
+        via = hooked.select(F.col("node").alias("_via"), F.col("label").alias("_via_label"))
+        new = (hooked.join(via, hooked["label"] == via["_via"], "left")
+               .select("node", F.least("label", "_via_label").alias("label"), "_old")).checkpoint()
+        labels = new.select("node", "label")
+        if new.where(F.col("label") != F.col("_old")).isEmpty():
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def nearest_sources(nodes: DataFrame, edges: DataFrame, sources: DataFrame, max_hops: int) -> DataFrame:
