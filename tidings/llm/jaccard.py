@@ -263,6 +263,24 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row left of each component of similar documents: that with the smallest ``doc_id``.
+
+    A null ``doc_id`` counts as the largest.  Documents without words all stay.
+    """
+    last = F.lit((1 << 63) - 1)
+    found = similar_documents(docs.select("doc_id", "text"), words, percent).where("group is not null")
+    keyed = found.select("group", F.coalesce("doc_id", last).alias("__id"), F.col("text_hash").alias("__hash"))
+    first = keyed.groupBy("group").agg(F.min(F.struct("__id", "__hash")).alias("first"), F.count(F.lit(1)).alias("rows"))
+    extra = stored(keyed.join(first.where("rows > 1"), "group").groupBy("__id", "__hash", "first").count().select(
+        "__id", "__hash", (F.struct("__id", "__hash") != F.col("first")).alias("__other"), F.col("count").alias("__copies")), "similar")
+    key = (F.coalesce(docs["doc_id"].cast("long"), last) == F.col("__id")) & (F.xxhash64(docs["text"]) == F.col("__hash"))
+    marked = docs.join(near_data(extra, 32), key, "left").drop("__id", "__hash")
+    kept = marked.where("not coalesce(__other, false)")
+    single = kept.where("coalesce(__copies, 1) = 1").drop("__other", "__copies")
+    return single.unionByName(kept.where("__copies > 1").drop("__other", "__copies").dropDuplicates(["doc_id", "text"]))
+
+
 def document_components(spark: SparkSession, root: str) -> DataFrame:
     """Each document's component of links at 85 % similarity of its 4-word shingles."""
     return similar_documents(read_table(spark, root, "documents"), words=4, percent=85).select(

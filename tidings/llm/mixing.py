@@ -153,6 +153,29 @@ def document_sizes(docs: DataFrame) -> DataFrame:
                        F.xxhash64("text").alias("text_hash"))
 
 
+def mix_texts(docs: DataFrame) -> DataFrame:
+    """The mix of ``docs`` as documents: a row for each pass in which it takes words of a document.
+
+    A document that is taken whole keeps its text.  Of others, the taken words
+    stay, in their order, with one space between them.  All columns are kept;
+    ``n_chars``, if there, is counted anew.
+    """
+    documents, taken = mix_documents(stored(document_sizes(docs), "sizes"), ["doc_id", "text_hash"])
+    names = documents.where("size > 0").select("source_no", "start", "size", F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"))
+    parts = (taken.join(names, ["source_no", "start"]).groupBy("source_no", "start", "pass", "size", "__id", "__hash")
+             .agg(F.array_sort(F.collect_list(F.struct("first", "words"))).alias("__parts"), F.sum("words").alias("__words"))
+             .select("__id", "__hash", "__parts", (F.col("__words") == F.col("size")).alias("__whole")))
+    # Repeated rows take words each for itself, so their text is needed once.
+    texts = docs.dropDuplicates(["doc_id", "text"])
+    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    chosen = F.array_join(F.flatten(F.transform("__parts", lambda p: F.slice(words, (p["first"] + 1).cast("int"), p["words"].cast("int")))), " ")
+    mixed = texts.join(parts, texts["doc_id"].eqNullSafe(F.col("__id")) & (F.xxhash64(texts["text"]) == F.col("__hash"))).withColumn(
+        "text", F.when(F.col("__whole"), F.col("text")).otherwise(chosen))
+    if "n_chars" in docs.columns:
+        mixed = mixed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return mixed.select(*docs.columns)
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words the mix takes from each document, repeats counted."""
     sizes = stored(document_sizes(read_table(spark, root, "documents")), "sizes")

@@ -140,6 +140,22 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, block: int = BL
             .withColumn("unrepeated", without_windows(F.col("text"), F.col("__starts"), window)).drop("__id", "__crc", "__starts"))
 
 
+def cut_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` without the words of repeated windows.
+
+    Texts without repeats stay as they are; of others the kept words remain,
+    with one space between them, and rows that lose all words go.  ``n_chars``,
+    if there, is counted anew.
+    """
+    found = without_repeats(docs)
+    changed = F.col("unrepeated.n_removed") > 0
+    cut = found.where(~changed | (F.col("unrepeated.kept") != "")).withColumn(
+        "text", F.when(changed, F.col("unrepeated.kept")).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.when(changed, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+    return cut.select(*docs.columns)
+
+
 def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words each document loses as repeats, and a digest of those that stay."""
     found = without_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
