@@ -31,6 +31,12 @@ def _encoding(vocabulary_text: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
-def token_ids(text: str | None, vocabulary_text: str) -> np.ndarray:
-    """The ids of ``text``, without added special tokens; a null text has none."""
-    return _encoding(vocabulary_text).encode_to_numpy(text or "", allowed_special="all").astype("<u4")
+def token_ids(text: str | None, vocabulary_text: str, special: bool = True) -> np.ndarray:
+    """The ids of ``text``, without added special tokens; a null text has none.
+
+    Names of special tokens in the text become their ids, or ordinary text if
+    ``special`` is false.
+    """
+    encoding = _encoding(vocabulary_text)
+    allowed = encoding.special_tokens_set if special else set()
+    return encoding.encode_to_numpy(text or "", allowed_special=allowed, disallowed_special=()).astype("<u4")
