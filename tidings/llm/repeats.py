@@ -48,8 +48,11 @@ def anchors(docs: DataFrame, window: int = WINDOW_WORDS, block: int = BLOCK_WORD
     """``anchor, id, position, reference`` of ``docs`` (``id, text``); texts shorter than ``window`` have none.
 
     ``reference`` marks the anchors that are blocks counted from the start.
+    ``window`` is at least twice ``block`` less one.
     """
     run = (window - block + 1) // block  # whole blocks in any window
+    if run < 1:
+        raise ValueError("a window must be long enough to hold a whole block wherever it begins")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
