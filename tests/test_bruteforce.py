@@ -9,6 +9,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tidings.plans import estimates, exports, relations
 from tidings.plans.listings import directory
@@ -180,11 +181,11 @@ def test_review_sample_sizes_and_determinism(spark, root):
     assert len(ids) == len(set(ids))
 
 
-def test_spread_numbering_matches_window_on_a_hot_company(spark):
-    from pyspark.sql import functions as F
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_spread_numbering_matches_window_on_a_hot_company(spark, reuse):
 
     from tidings.operators.ranking import row_number_by, row_number_spread
-    from tidings.plans.companies import RECORD_COLUMNS, status_order
+    from tidings.plans.companies import is_active, status_order
 
     rows = spark.range(0, 20000).select(
         F.when(F.col("id") % 5 < 2, F.lit("hot")).when(F.col("id") % 97 == 0, F.lit(None))
@@ -193,14 +194,15 @@ def test_spread_numbering_matches_window_on_a_hot_company(spark):
         .otherwise(F.lit("注销")).alias("status"),
         F.when(F.col("id") % 11 == 0, F.lit(None))
         .otherwise(F.concat(F.lit("2020-"), F.lpad((F.col("id") % 12 + 1).cast("string"), 2, "0"))).alias("pub_date"),
-        (F.col("id") % 13).cast("string").alias("score"))
-    spread = row_number_spread(rows, "company_id", status_order(), partitions=8)
-    window = row_number_by(rows.select(*RECORD_COLUMNS), ["company_id"], status_order())
-    assert collections.Counter(tuple(r) for r in spread.collect()) == collections.Counter(
-        tuple(r) for r in window.collect())
-    sort_cols = [F.col("company_id").asc_nulls_first(), *status_order()]
-    placed = rows.repartitionByRange(8, *sort_cols).select("company_id", F.spark_partition_id().alias("p"))
-    assert placed.where("company_id = 'hot'").select("p").distinct().count() > 1
+        F.lpad(F.col("id").cast("string"), 6, "0").alias("score"),
+        F.xxhash64("id").alias("payload"))
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        spread = row_number_spread(rows, "company_id", [is_active(), F.col("pub_date")], status_order()).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    window = row_number_by(rows, ["company_id"], status_order())
+    assert collections.Counter(map(tuple, spread)) == collections.Counter(tuple(r) for r in window.collect())
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -235,7 +237,6 @@ def test_components_match_union_find(spark, data_dir, folder):
 
 
 def test_components_on_a_long_chain(spark):
-    from pyspark.sql import functions as F
 
     from tidings.operators.graph import connected_components
 
@@ -248,7 +249,6 @@ def test_components_on_a_long_chain(spark):
 
 
 def test_nearest_sources_on_a_chain(spark):
-    from pyspark.sql import functions as F
 
     from tidings.operators.graph import nearest_sources
 
@@ -320,3 +320,32 @@ def test_title_models_report_accuracy_and_cover_their_targets(spark, small_root)
     assert 0.0 <= acc2 <= 1.0
     bare = titled.join(events.select("announcement_id").distinct(), "announcement_id", "left_anti")
     assert types.count() == bare.count()
+
+
+def test_components_on_a_path_whose_ids_run_backwards(spark):
+    from tidings.operators.graph import connected_components
+
+    path = [0, *range(600, 0, -1)]
+    edges = spark.createDataFrame(list(zip(path, path[1:])), "src long, dst long")
+    nodes = spark.createDataFrame([(n,) for n in path], "node long")
+    assert {r["component"] for r in connected_components(nodes, edges).collect()} == {0}
+
+
+def test_long_and_unterminated_quoted_fields(spark):
+    """Made-up lines, some broken on purpose."""
+    from tidings.sources.csvfiles import split_fields, unquote
+
+    long = "x,y" * 200_000
+    lines = {f'"{long}",b': [long, "b"], '"a""b': ['a"b'], '"a""': ['a"'], '"a""b"c,d': ['a"bc', "d"], 'a"b,,"': ['a"b', None, None],
+             '"' + '""' * 5000 + '"': ['"' * 5000]}
+    df = spark.createDataFrame([(k,) for k in lines], "line string")
+    got = df.select("line", F.transform(split_fields("line"), unquote)).collect()
+    assert {r[0]: r[1] for r in got} == lines
+
+
+def test_a_market_without_names_is_still_counted(spark):
+    from tidings.plans.listings import coverage
+
+    listings = spark.createDataFrame([("a", "X"), ("a", None), ("h", None)], "market string, company_name string")
+    events = spark.createDataFrame([("X",), ("X",)], "event_subject string")
+    assert {tuple(r) for r in coverage(listings, events).collect()} == {("a", 1, 1, 2), ("h", 0, 0, 0)}

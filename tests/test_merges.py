@@ -6,8 +6,10 @@ from __future__ import annotations
 import collections
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from tidings.operators.merge import KeyedTable
 from tidings.plans.announcements import latest_versions
 from tidings.plans.companies import RECORD_COLUMNS, current_status
 from tidings.plans.upserts import (
@@ -17,6 +19,7 @@ from tidings.plans.upserts import (
     merge_registry_days,
     merge_status_batch,
     mirror_table,
+    pending_days,
     registry_table,
     status_table,
 )
@@ -99,3 +102,30 @@ def test_catch_up_equals_day_by_day(spark, small_root, scratch):
     assert merge_increments(mirror, ann, catch_up=True)
     assert merge_increments(mirror, ann, catch_up=True) == []
     assert _rows(mirror.read()) == _rows(latest_versions(ann))
+
+
+def test_a_merge_stopped_anywhere_counts_once(spark, scratch, monkeypatch):
+    table = KeyedTable(spark, os.path.join(scratch, "stopped"), ["k"], "k STRING, n BIGINT", buckets=3)
+
+    def add(current, batch):
+        return current.unionByName(batch).groupBy("k").agg(F.sum("n").alias("n"))
+
+    batches = [spark.createDataFrame([(str(k % 5), 1) for k in range(start, start + 20)], "k STRING, n BIGINT") for start in (0, 3)]
+    table.merge(batches[0], "one", add)
+    with monkeypatch.context() as stopped:
+        # The rows of the merge are written, its log entry is not.
+        stopped.setattr(table.spark, "createDataFrame", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.merge(batches[1], "two", add)
+    assert {r["n"] for r in table.read().collect()} == {4}
+    again = KeyedTable(spark, table.root, ["k"], "k STRING, n BIGINT", buckets=3)
+    assert again.merge(batches[1], "two", add) and not again.merge(batches[1], "two", add)
+    assert {r["n"] for r in again.read().collect()} == {8}
+
+
+def test_one_new_day_is_read_alone(spark, scratch):
+    table = registry_table(spark, os.path.join(scratch, "registry-new-day"))
+    lines = spark.createDataFrame([("x", "20240301"), ("y", "20240302")], "line STRING, dt STRING")
+    assert merge_registry_days(table, lines) == ["20240301", "20240302"]
+    rows, days = pending_days(table, lines.union(spark.createDataFrame([("z", "20240303")], lines.schema)), "dt")
+    assert days == ["20240303"] and [r["line"] for r in rows.collect()] == ["z"]

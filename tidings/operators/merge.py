@@ -1,20 +1,19 @@
-"""Keyed tables updated in place by merging batches.
+"""Keyed tables updated by merging batches.
 
-A keyed table is a Parquet folder partitioned into buckets of its key: hash
+A keyed table is a Parquet folder whose rows lie in buckets of their key: hash
 buckets by default, or any bucket expression with locality for the expected
 batches (the business day for day-keyed results, id ranges for tables whose
-new rows carry growing ids).  Merging a batch rewrites only the buckets the
-batch touches: the touched
-buckets are read (partition-pruned), combined with the batch, materialized
-in a staging folder under the table, and written back with a dynamic
-partition overwrite, so every other bucket stays as it is.  Each merged
-batch id is logged under ``_batches``; merging a logged batch again is a
-no-op, and the combine rules are themselves idempotent, so a merge that
-stopped between writing and logging can simply be run again.
+new rows carry growing ids).  Merging a batch combines it with the buckets it
+touches and writes these to a folder of the merge's own; nothing is
+overwritten.  One log entry, written last, names the merged batch ids and the
+buckets' new folder.  A merge that stops anywhere before that entry has
+changed nothing, and one that has it is complete, so a batch counts exactly
+once however often it is merged.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
@@ -23,11 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKET = "bucket"
+VERSION = "version"
+LOG_SCHEMA = f"merge BIGINT, {VERSION} STRING, batches ARRAY<STRING>, buckets ARRAY<STRING>"
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class KeyedTable:
-    """A table at ``root`` keyed by ``keys`` with row layout ``schema`` (DDL)."""
+    """A table at ``root`` keyed by ``keys`` with row layout ``schema`` (DDL).
+
+    ``buckets`` sets how many hash buckets a new table gets; take about one
+    for each gigabyte that it will hold.  One merge may run at a time.
+    """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: str, buckets: int = 16,
                  bucket_by: Callable[[], F.Column] | None = None):
@@ -37,75 +42,73 @@ class KeyedTable:
         self.schema = schema
         self.buckets = buckets
         self.bucket_by = bucket_by
+        self._written: list[str] = []
 
     def _bucket(self) -> F.Column:
         if self.bucket_by is not None:
             return F.coalesce(self.bucket_by().cast("string"), F.lit("none"))
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("string")
 
-    def _read_raw(self) -> DataFrame | None:
+    def _merges(self) -> list:
+        """The log, oldest merge first."""
         try:
-            return (self.spark.read.schema(f"{self.schema}, {BUCKET} STRING")
-                    .option("basePath", self.root).parquet(self.root))
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_merges").orderBy("merge").collect()
         except AnalysisException:
-            return None
+            return []
+
+    def _rows(self, merges: list, buckets: Sequence[str] | None = None) -> DataFrame:
+        """The current rows of ``buckets`` (default: all), read from the folders that hold their newest version."""
+        newest = {bucket: m[VERSION] for m in merges for bucket in m["buckets"]}
+        wanted = [f"{newest[b]}/{b}" for b in (newest if buckets is None else buckets) if b in newest]
+        if not wanted:
+            return self.spark.createDataFrame([], self.schema)
+        rows = (self.spark.read.schema(f"{self.schema}, {VERSION} STRING, {BUCKET} STRING")
+                .option("basePath", self.root).parquet(self.root))
+        return rows.where(F.concat_ws("/", VERSION, BUCKET).isin(wanted)).drop(VERSION, BUCKET)
 
     def read(self) -> DataFrame:
         """The current rows (empty when nothing has been merged yet)."""
-        df = self._read_raw()
-        if df is None:
-            return self.spark.createDataFrame([], self.schema)
-        return df.drop(BUCKET)
+        return self._rows(self._merges())
 
     def read_buckets(self, buckets: Sequence[str]) -> DataFrame:
         """Rows of the given buckets only (a partition-pruned read)."""
-        df = self._read_raw()
-        if df is None or not buckets:
-            return self.spark.createDataFrame([], self.schema)
-        return df.where(F.col(BUCKET).isin(list(buckets))).drop(BUCKET)
+        return self._rows(self._merges(), buckets)
 
     def merged_batches(self) -> set[str]:
-        try:
-            log = self.spark.read.schema("batch_id STRING").parquet(f"{self.root}/_batches")
-        except AnalysisException:
-            return set()
-        return {r[0] for r in log.distinct().collect()}
+        return {batch for m in self._merges() for batch in m["batches"]}
 
-    def _log(self, *batch_ids: str) -> None:
-        (self.spark.createDataFrame([(b,) for b in batch_ids], "batch_id STRING")
-         .coalesce(1).write.mode("append").parquet(f"{self.root}/_batches"))
-
-    def merge(self, batch: DataFrame, batch_id: str, combine: Combine, done: set[str] | None = None,
-              covers: Sequence[str] = ()) -> bool:
+    def merge(self, batch: DataFrame, batch_id: str, combine: Combine, covers: Sequence[str] = ()) -> bool:
         """Merge ``batch`` under ``combine(current_rows, batch_rows)``, which
         returns one row per key in the table layout.  Returns False when the
-        batch was merged before (``done`` may pass the known batch ids).
-        ``covers`` lists further batch ids this merge stands for; they are
-        logged with it."""
-        if batch_id in (self.merged_batches() if done is None else done):
+        batch was merged before.  ``covers`` lists further batch ids this
+        merge stands for; they are logged with it."""
+        merges = self._merges()
+        if any(batch_id in m["batches"] for m in merges):
             return False
-        cols = [f.split()[0] for f in self.schema.split(",")]
-        staged_batch = batch.withColumn(BUCKET, self._bucket()).persist(StorageLevel.MEMORY_AND_DISK)
-        touched = [r[0] for r in staged_batch.select(BUCKET).distinct().collect()]
-        current = self._read_raw()
-        if current is None:
-            current = self.spark.createDataFrame([], f"{self.schema}, {BUCKET} STRING")
-        current = current.where(F.col(BUCKET).isin(touched)) if touched else current.limit(0)
-        merged = combine(current.drop(BUCKET), staged_batch.drop(BUCKET)).select(*cols)
-        staging = f"{self.root}/_staging/{batch_id}"
-        merged.withColumn(BUCKET, self._bucket()).write.mode("overwrite").parquet(staging)
-        prev = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            (self.spark.read.parquet(staging).select(*cols, BUCKET)
-             .repartition(len(touched) or 1, BUCKET)
-             .write.mode("overwrite").partitionBy(BUCKET).parquet(self.root))
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-            staged_batch.unpersist()
-        self._log(batch_id, *covers)
+        number = merges[-1]["merge"] + 1 if merges else 0
+        version = f"{number:09d}-{uuid.uuid4().hex[:8]}"
+        staged = batch.withColumn(BUCKET, self._bucket()).persist(StorageLevel.MEMORY_AND_DISK)
+        touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
+        if touched:
+            merged = combine(self._rows(merges, touched), staged.drop(BUCKET)).withColumn(BUCKET, self._bucket())
+            # Adaptive execution splits large buckets over several tasks and files.
+            (merged.hint("rebalance", F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET)
+             .parquet(f"{self.root}/{VERSION}={version}"))
+        staged.unpersist()
+        entry = self.spark.createDataFrame([(number, version, [batch_id, *covers], touched)], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_merges")
+        self._written.append(version)
+        self._drop_replaced()
         return True
 
+    def _drop_replaced(self) -> None:
+        """Delete the folders that this object wrote and that later merges have replaced in full."""
+        newest = {bucket: m[VERSION] for m in self._merges() for bucket in m["buckets"]}
+        for version in [v for v in self._written if v not in newest.values()]:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{VERSION}={version}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._written.remove(version)
+
 
 def keep_greatest(keys: Sequence[str], rank_fields: Callable[[], list], columns: Sequence[str]) -> Combine:
     """Combine rule: per key, keep the row whose ``rank_fields`` tuple is
@@ -117,17 +120,3 @@ def keep_greatest(keys: Sequence[str], rank_fields: Callable[[], list], columns:
         top = F.max(F.struct(*fields, *[F.col(c).alias(c) for c in carry]))
         return rows.groupBy(*keys).agg(top.alias("_t")).select(*keys, *[F.col(f"_t.{c}").alias(c) for c in carry])
     return combine
-
-
-def stage_batches(df: DataFrame, batch_col: str, root: str) -> list[str]:
-    """Write ``df`` once, partitioned by ``batch_col``, under ``root`` and
-    return the batch values in ascending order.  Each batch is then read as
-    one pruned partition instead of filtering the whole input per batch."""
-    df.write.mode("overwrite").partitionBy(batch_col).parquet(root)
-    spark = df.sparkSession
-    return sorted(r[0] for r in spark.read.parquet(root).select(F.col(batch_col).cast("string")).distinct().collect())
-
-
-def read_batch(spark: SparkSession, root: str, batch_col: str, value: str, schema: str) -> DataFrame:
-    """One staged batch (the partition folder ``batch_col=value``)."""
-    return spark.read.schema(schema).parquet(f"{root}/{batch_col}={value}")

@@ -48,34 +48,26 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column
     return local.withColumn(name, F.row_number().over(w2).cast("int")).where(F.col(name) <= k)
 
 
-def row_number_spread(df: DataFrame, key: str, order: Sequence[Column], name: str = "rk",
-                      partitions: int | None = None) -> DataFrame:
-    """Number each key's rows from 1 in ``order`` without gathering a key in
-    one task.
+def row_number_spread(df: DataFrame, key: str, steps: Sequence[Column], order: Sequence[Column], name: str = "rk") -> DataFrame:
+    """Number each key's rows from 1 in ``order``, a large key's rows in many tasks.
 
-    Rows are range-partitioned on ``(key, order...)``, so a hot key is cut
-    into consecutive slices held by different tasks, and sorted within each
-    partition.  Each row's place inside its slice comes from
-    ``monotonically_increasing_id``; a small table of (partition, key) slice
-    sizes gives every slice the number of rows of its key in earlier
-    partitions.  ``order`` should cover every column, so that rows are tied
-    only when they are identical and the numbering is reproducible.
-
-    Both branches read the same range exchange, which Spark reuses within the
-    query; the slice table has about one row per key, and adaptive execution
-    broadcasts it when it is small or else joins on (partition, key), which
-    spreads a hot key as well.
+    ``steps`` are the leading values of ``order``, which sorts them descending
+    with NULLs last.  Rows are counted per key and steps; running sums of these
+    counts tell how many rows come before each such slice, and rows are
+    numbered within their slice only.  Rows tied in ``order`` are numbered in
+    any order.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(key).asc_nulls_first(), *order]
-    spread = (df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    slices = spread.groupBy("_pid", key).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select("_pid", F.col(key).alias("_key"), "_first",
-                            F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
-    joined = spread.join(offsets, (spread["_pid"] == offsets["_pid"]) & spread[key].eqNullSafe(offsets["_key"]))
-    return joined.select(*[spread[c] for c in df.columns],
-                         (F.col("_offset") + (spread["_mid"] - F.col("_first")) + 1).cast("int").alias(name))
+    names = [f"_s{i}" for i in range(len(steps))]
+    sliced = df.withColumns(dict(zip(names, steps)))
+    before = (Window.partitionBy(key).orderBy(*[F.col(n).desc_nulls_last() for n in names])
+              .rowsBetween(Window.unboundedPreceding, -1))
+    slices = (sliced.groupBy(key, *names).agg(F.count(F.lit(1)).alias("_rows"))
+              .withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+              .select("_before", *[F.col(c).alias(f"_of_{c}") for c in (key, *names)]))
+    inside = Window.partitionBy(key, *names).orderBy(*order)
+    same = None
+    for c in (key, *names):
+        equal = F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+        same = equal if same is None else same & equal
+    return (sliced.withColumn("_row", F.row_number().over(inside)).join(slices, same)
+            .select(*df.columns, (F.col("_row") + F.col("_before")).cast("int").alias(name)))

@@ -43,7 +43,7 @@ def rank_status_records(scores: DataFrame) -> DataFrame:
     the numbering is spread over many tasks even for a company holding a large
     share of the records.
     """
-    return row_number_spread(scores.select(*RECORD_COLUMNS), "company_id", status_order())
+    return row_number_spread(scores.select(*RECORD_COLUMNS), "company_id", [is_active(), F.col("pub_date")], status_order())
 
 
 def current_status(scores: DataFrame) -> DataFrame:

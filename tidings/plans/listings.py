@@ -112,14 +112,15 @@ def coverage(listings: DataFrame, events: DataFrame) -> DataFrame:
     a size check) into the event scan: only events naming a listed company
     reach the aggregation.
     """
+    markets = listings.select("market").distinct()
     names = listings.where(F.col("company_name").isNotNull()).select("market", "company_name").distinct()
     small = broadcast_if_small(names)
     hits = (events.select("event_subject")
             .join(small, events["event_subject"] == small["company_name"], "inner")
             .groupBy("market", "company_name").agg(F.count(F.lit(1)).alias("n")))
-    joined = names.join(hits, ["market", "company_name"], "left")
+    joined = markets.join(names.join(hits, ["market", "company_name"], "left"), "market", "left")
     return joined.groupBy("market").agg(
-        F.count(F.lit(1)).alias("companies"),
+        F.count("company_name").alias("companies"),
         F.count("n").alias("covered"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("events"),
     )

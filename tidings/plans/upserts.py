@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.operators.grouping import null_safe_join_cond
-from tidings.operators.merge import KeyedTable, keep_greatest, read_batch, stage_batches
+from tidings.operators.merge import KeyedTable, keep_greatest
 from tidings.plans.announcements import version_order
 from tidings.plans.companies import RECORD_COLUMNS, current_status, is_active
 from tidings.plans.extract import ANNOUNCEMENT_COLUMNS
@@ -78,36 +78,41 @@ def day_groups(day_lines: DataFrame, day: str) -> DataFrame:
         F.count(F.lit(1)).alias("events"))
 
 
+def pending_days(table: KeyedTable, rows: DataFrame, day_col: str) -> tuple[DataFrame, list[str]]:
+    """The rows of the days not merged yet, and these days in ascending order.
+
+    Several days are written once, partitioned by day, so that each merge
+    reads its own; a single one is filtered from ``rows``, and days merged
+    before are not read.
+    """
+    seen = table.merged_batches()
+    days = sorted(r[0] for r in rows.select(day_col).distinct().collect() if r[0] is not None and r[0] not in seen)
+    fresh = rows.where(F.col(day_col).isin(days))
+    if len(days) < 2:
+        return fresh, days
+    path = work_dir(rows.sparkSession, "days")
+    fresh.write.partitionBy(day_col).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), days
+
+
 def merge_registry_days(table: KeyedTable, lines: DataFrame, catch_up: bool = False) -> list[str]:
     """Merge every landed day not yet merged, in ascending order; returns the
     days merged by this call.  A restart resumes at the first unmerged day.
 
-    The lines are staged once by day under the table folder, so each merge
-    reads a single day partition.  With ``catch_up`` all pending days are
-    folded in one merge (one rewrite instead of one per day); pending days
-    always follow the merged ones, so the result is the same.
+    With ``catch_up`` all pending days are folded in one merge (one rewrite
+    instead of one per day); pending days always follow the merged ones, so
+    the result is the same.
     """
-    spark = lines.sparkSession
-    staging = f"{table.root}/_days"
-    days = stage_batches(lines.select("line", "dt"), "dt", staging)
-    done = table.merged_batches()
-    pending = [d for d in days if d not in done]
-    if catch_up and pending:
-        rows = spark.read.schema("line STRING, dt STRING").option("basePath", staging).parquet(staging)
-        parsed = parse_landed(rows.where(F.col("dt").isin(pending)), keep=("dt",))
-        groups = parsed.groupBy("event_type", "subject_id").agg(
+    rows, days = pending_days(table, lines.select("line", "dt"), "dt")
+    if catch_up and days:
+        groups = parse_landed(rows, keep=("dt",)).groupBy("event_type", "subject_id").agg(
             F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"),
             F.countDistinct("dt").cast("int").alias("days"), F.count(F.lit(1)).alias("events"))
-        table.merge(groups, pending[0], combine_registry_day, done=done, covers=pending[1:])
-        return pending
-    merged = []
+        table.merge(groups, days[0], combine_registry_day, covers=days[1:])
+        return days
     for day in days:
-        if day in done:
-            continue
-        day_lines = read_batch(spark, staging, "dt", day, "line STRING")
-        table.merge(day_groups(day_lines, day), day, combine_registry_day, done=done)
-        merged.append(day)
-    return merged
+        table.merge(day_groups(rows.where(F.col("dt") == day).select("line"), day), day, combine_registry_day)
+    return days
 
 
 def event_registry_upsert(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
@@ -129,31 +134,20 @@ def merge_increments(table: KeyedTable, announcements: DataFrame, catch_up: bool
     """Merge daily change increments (rows grouped by the calendar date of
     ``created_at``) in ascending date order; the newest version wins.
 
-    The increments are staged once by date under the table folder, so each
-    merge reads a single increment partition.  With ``catch_up`` all pending
-    increments are merged in one pass: the newest-version rule does not
-    depend on merge order, so the result is the same.
+    With ``catch_up`` all pending increments are merged in one pass: the
+    newest-version rule does not depend on merge order, so the result is the
+    same.
     """
-    spark = announcements.sparkSession
-    staging = f"{table.root}/_increments"
-    inc = announcements.select(*ANNOUNCEMENT_COLUMNS,
-                               F.date_format(F.col("created_at").cast("date"), "yyyyMMdd").alias("inc_day"))
-    days = stage_batches(inc, "inc_day", staging)
-    done = table.merged_batches()
+    dated = announcements.select(*ANNOUNCEMENT_COLUMNS,
+                                 F.date_format(F.col("created_at").cast("date"), "yyyyMMdd").alias("inc_day"))
+    rows, days = pending_days(table, dated, "inc_day")
     rule = keep_greatest(["announcement_id"], version_order, ANNOUNCEMENT_COLUMNS)
-    pending = [d for d in days if d not in done]
-    if catch_up and pending:
-        rows = spark.read.schema(f"{ANNOUNCEMENT_SCHEMA}, inc_day STRING").option("basePath", staging).parquet(staging)
-        batch = rows.where(F.col("inc_day").isin(pending)).select(*ANNOUNCEMENT_COLUMNS)
-        table.merge(batch, pending[0], rule, done=done, covers=pending[1:])
-        return pending
-    merged = []
+    if catch_up and days:
+        table.merge(rows.drop("inc_day"), days[0], rule, covers=days[1:])
+        return days
     for day in days:
-        if day in done:
-            continue
-        table.merge(read_batch(spark, staging, "inc_day", day, ANNOUNCEMENT_SCHEMA), day, rule, done=done)
-        merged.append(day)
-    return merged
+        table.merge(rows.where(F.col("inc_day") == day).drop("inc_day"), day, rule)
+    return days
 
 
 def announcement_mirror_merge(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:

@@ -91,14 +91,8 @@ def write_landing_days(df: DataFrame, root: str, day_col: str = "dt") -> None:
     Rows are not regrouped by day before the write: every task writes its own
     file per day it holds, so one large day never lands in a single task.
     """
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.select(landing_text(df).alias("value"), F.col(day_col).alias("dt"))
-           .write.mode("overwrite").partitionBy("dt").text(root))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    (df.select(landing_text(df).alias("value"), F.col(day_col).alias("dt"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").text(root))
 
 
 def read_landing(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
