@@ -8,6 +8,7 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidings.plans.articles import run_clause_split
 from tidings.plans.companies import RECORD_COLUMNS, rank_status_records, run_status_ranking
@@ -127,3 +128,33 @@ def test_newest_partition_scan_prunes(spark, root, scratch):
     plan = buf.getvalue()
     assert "PartitionFilters: [isnotnull(dt" in plan and "= 20240325" in plan
     assert newest.count() == listing.where("dt = '20240325'").count()
+
+
+def test_a_finished_day_is_rerun_with_its_late_events(spark, scratch):
+    """Made-up events; one announcement enters the source after its day closed."""
+    from tidings.plans.daily_run import late_event_backfill
+
+    folder, out = os.path.join(scratch, "late-source"), os.path.join(scratch, "late-out")
+    announcements = [(1, "S", "1", 5, "t", "u1", "2024-03-14 10:00:00", "2024-03-14 10:01:00"),
+                     (2, "S", "1", 5, "t", "u2", "2024-03-14 11:00:00", "2024-03-15 09:00:00"),
+                     (3, "S", "1", 6, "t", "u3", "2024-03-15 11:00:00", "2024-03-15 11:00:00")]
+    events = [(10, 1, "C", "c", None, None, "分红", "n1", None), (11, 2, "C", "c", None, None, "分红", "n2", None),
+              (12, 2, "D", "d", None, None, "分红", "n3", None), (13, 1, "E", "e", None, None, "分红", "n4", None),
+              (14, 3, "C", "c", None, None, "分红", "n5", None)]
+    columns = "announcement_id long, stock_name string, stock_code string, news_type int, title string, url string, pubdate string, created_at string"
+    (spark.createDataFrame(announcements, columns)
+     .withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("pubdate", "created_at")}).write.parquet(f"{folder}/announcements.parquet"))
+    spark.createDataFrame(events, "id long, announcement_id long, event_subject string, subject_id string, event_object string, "
+                                  "object_id string, event_type string, unique_id string, search_id string").write.parquet(
+        f"{folder}/announcement_events.parquet")
+    for name in ("listed_a", "listed_h"):
+        spark.createDataFrame([("C", "1", "20240301")], "company_name string, stock_code string, dt string").write.parquet(f"{folder}/{name}.parquet")
+    # The day after has outputs of its own, which stay.
+    kept = os.path.join(out, "digest", "dt=20240315")
+    spark.createDataFrame([("kept",)], "id string").write.parquet(kept)
+    for _ in range(2):
+        got = {(r["dt"], r["subject_id"], r["change"], tuple(r["news_source"])) for r in late_event_backfill(spark, folder, out).collect()}
+        assert got == {("20240314", "c", "updated", ("n1", "n2")), ("20240314", "d", "added", ("n3",))}
+        assert spark.read.parquet(f"{out}/report_count").select("dt", "records").collect()[0]["records"] == 3
+        assert len(spark.read.text(f"{out}/landing/dt=20240314").collect()) == 4
+        assert [r["id"] for r in spark.read.parquet(kept).collect()] == ["kept"]

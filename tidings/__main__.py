@@ -1,10 +1,13 @@
 """Run one named job and write its result.
 
     python -m tidings <job> <data_root> <output_path> [--format parquet|csv|json] [--day yyyyMMdd]
+    python -m tidings daily_digest_run <data_root> <output_path> --out-root <folder> [--rerun]
     python -m tidings --list
 
 ``--day`` sets the business day of jobs that take one (their ``run_date``,
-``dt`` or ``day`` parameter).
+``dt`` or ``day`` parameter).  ``--out-root`` keeps a job's own outputs in a folder: started again
+with the same one, a stopped run does only its missing steps, and with
+``--rerun`` all of them.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--day", help="business day for jobs that take one")
+    parser.add_argument("--out-root", help="folder for the outputs of a job that keeps some")
+    parser.add_argument("--rerun", action="store_true", help="do finished steps again")
     parser.add_argument("--list", action="store_true", help="list the job names")
     ns = parser.parse_args(argv)
     if ns.list or not ns.job:
@@ -41,6 +46,11 @@ def main(argv: list[str] | None = None) -> None:
         if name is None:
             parser.error(f"{ns.job} takes no business day")
         kwargs[name] = ns.day
+    for option, value in (("out_root", ns.out_root), ("rerun", ns.rerun)):
+        if value:
+            if option not in inspect.signature(job).parameters:
+                parser.error(f"{ns.job} takes no --{option.replace('_', '-')}")
+            kwargs[option] = value
     df = job(spark, ns.data_root, **kwargs)
     writer = df.write.mode("errorifexists")
     if ns.format == "csv":
