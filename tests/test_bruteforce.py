@@ -310,14 +310,14 @@ def test_title_models_report_accuracy_and_cover_their_targets(spark, small_root)
     from tidings.plans.models import classify_polarity, title_type_model
 
     events, ann = read_table(spark, small_root, "announcement_events"), read_table(spark, small_root, "announcements")
-    pol, acc = classify_polarity(events, ann)
+    pol, acc = classify_polarity(events, ann, measure=True)
     assert 0.0 <= acc <= 1.0
     titled = ann.select("announcement_id").distinct()
     unknown = events.where(event_polarity("event_type") == "").join(titled, "announcement_id")
     assert pol.count() == unknown.count()
     assert {r.predicted_polarity for r in pol.collect()} <= {"利好", "利空", "中性"}
-    types, acc2 = title_type_model(events, ann)
-    assert 0.0 <= acc2 <= 1.0
+    types, none = title_type_model(events, ann)
+    assert none is None
     bare = titled.join(events.select("announcement_id").distinct(), "announcement_id", "left_anti")
     assert types.count() == bare.count()
 
@@ -349,3 +349,45 @@ def test_a_market_without_names_is_still_counted(spark):
     listings = spark.createDataFrame([("a", "X"), ("a", None), ("h", None)], "market string, company_name string")
     events = spark.createDataFrame([("X",), ("X",)], "event_subject string")
     assert {tuple(r) for r in coverage(listings, events).collect()} == {("a", 1, 1, 2), ("h", 0, 0, 0)}
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_titles_tell_types_only_if_they_are_related(spark, root, shuffled):
+    from tidings.plans.models import judge_later_titles, skill
+
+    events, ann = read_table(spark, root, "titled_events"), read_table(spark, root, "titled_announcements")
+    if shuffled:
+        # Every announcement gets the events of another one.
+        ids = sorted(r[0] for r in ann.select("announcement_id").distinct().collect())
+        other = spark.createDataFrame(list(zip(ids, ids[97:] + ids[:97])), "announcement_id long, other long")
+        events = events.join(other, "announcement_id").drop("announcement_id").withColumnRenamed("other", "announcement_id")
+    found = skill(judge_later_titles(events, ann)).first()
+    assert (found["correct"] >= 3 * found["fixed"]) is not shuffled
+
+
+def test_history_uses_the_listings_known_on_each_day(spark):
+    from tidings.plans.history import known_tags
+
+    listings = spark.createDataFrame([("a", "X", "20240301"), ("a", "Y", "20240308"), ("h", "X", "20240305"), ("h", None, "20240305")],
+                                     "market string, company_name string, dt string")
+    names = spark.createDataFrame([(d, n) for d in ("20240229", "20240301", "20240306", "20240309") for n in ("X", "Y")], "dt string, company_name string")
+    got = {(r["dt"], r["company_name"]): r["tags"] for r in known_tags(names, listings).collect()}
+    assert got == {("20240301", "X"): ["a"], ("20240306", "X"): ["a", "h"], ("20240309", "X"): ["h"], ("20240309", "Y"): ["a"]}
+
+
+def test_reports_are_delivered_and_logged_again(spark, small_root, scratch):
+    from tidings.plans.history import deliver_reports, type_drift
+    from tidings.plans.landing import landed_all_days
+
+    lines, out = read_table(spark, small_root, "landed_lines"), os.path.join(scratch, "delivered")
+    first = {r["run_date"]: r for r in deliver_reports(lines, out).collect()}
+    groups = landed_all_days(spark, small_root).select("dt", "event_type", "subject_id").distinct().groupBy("dt").count().collect()
+    assert {d: r["records"] for d, r in first.items()} == {r["dt"]: r["count"] for r in groups}
+    assert all(os.path.basename(r["path"]) == d and os.path.isdir(r["path"]) for d, r in first.items())
+    day = min(first)
+    again = {r["run_date"]: r for r in deliver_reports(lines.where(F.col("dt") == day), out).collect()}
+    assert again[day]["written_at"] > first[day]["written_at"]
+    assert {d: r for d, r in again.items() if d != day} == {d: r for d, r in first.items() if d != day}
+    digests = spark.createDataFrame([("c", "1", "x"), ("c", "1", "y"), ("c", "2", "y"), ("c", "3", "y"), ("d", "1", "x"), ("d", "3", "y"), (None, "1", "x")],
+                                    "subject_id string, dt string, subject_type string")
+    assert [tuple(r) for r in type_drift(digests, digests).collect()] == [("c", "2", "1", ["x", "y"], ["y"])]

@@ -16,6 +16,7 @@ from tidings.plans import (
     estimates,
     exports,
     extract,
+    history,
     landing,
     listings,
     models,
@@ -41,6 +42,9 @@ QUERIES = {
     "subject_listing_enrich": listings.subject_listing_enrich,
     "listing_name_mismatch": listings.listing_name_mismatch,
     "event_digest": digest.event_digest,
+    "digest_history": history.digest_history,
+    "listing_type_drift": history.listing_type_drift,
+    "report_delivery_log": history.report_delivery_log,
     "polarity_digest": digest.polarity_digest,
     "digest_backfill": digest.digest_backfill,
     "event_group_annotate": digest.event_group_annotate,
@@ -86,7 +90,9 @@ QUERIES = {
     "company_relation_components": relations.company_relation_components,
     "associated_listed_company": relations.associated_listed_company,
     "daily_digest_run": daily_run.daily_digest_run,
+    "late_event_backfill": daily_run.late_event_backfill,
     "event_polarity_classifier": models.event_polarity_classifier,
     "title_event_type_model": models.title_event_type_model,
+    "title_type_holdout": models.title_type_holdout,
     "fuzzy_listing_match": listings.fuzzy_listing_match,
 }
