@@ -32,6 +32,7 @@ QUERIES = {
     "score_by_status": companies.score_by_status,
     "status_priority_flag": companies.status_priority_flag,
     "company_profile": companies.company_profile,
+    "company_status_history": companies.company_status_history,
     "landed_day_scan": landing.landed_day_scan,
     "malformed_landed_lines": landing.malformed_landed_lines,
     "landed_day_validation": landing.landed_day_validation,
@@ -66,6 +67,8 @@ QUERIES = {
     "repeated_event_content": announcements.repeated_event_content,
     "subject_name_variants": announcements.subject_name_variants,
     "counterparty_pairs": announcements.counterparty_pairs,
+    "counterparty_exposure": relations.counterparty_exposure,
+    "subject_id_repair": announcements.subject_id_repair,
     "event_polarity_label": activity.event_polarity_label,
     "daily_polarity_summary": activity.daily_polarity_summary,
     "company_event_timeline": activity.company_event_timeline,

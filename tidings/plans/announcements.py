@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.functions.text import url_host
+from tidings.functions.text import norm_company_name, url_host
 from tidings.operators.ranking import first_by_struct
 from tidings.plans.extract import ANNOUNCEMENT_COLUMNS, EVENT_COLUMNS
 from tidings.sources.tables import read_table
@@ -123,3 +123,27 @@ def pairs(events: DataFrame) -> DataFrame:
 def counterparty_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Events linking each subject company to each counterparty."""
     return pairs(read_table(spark, root, "announcement_events"))
+
+
+def repair_subject_ids(events: DataFrame) -> DataFrame:
+    """Events with missing company ids filled in from the company's name, and ``id_source``.
+
+    A name's known ids come from all subjects and objects that carry it; two
+    are enough to tell that it is ambiguous, so no name gathers a long list.
+    """
+    sides = [events.select(norm_company_name(f"event_{side}").alias("_name"), F.col(f"{side}_id").alias("_id")) for side in ("subject", "object")]
+    known = (sides[0].union(sides[1]).where("_name != '' and _id != ''").groupBy("_name")
+             .agg(F.min("_id").alias("_least"), F.max("_id").alias("_most")))
+    given = F.coalesce(F.col("subject_id") != "", F.lit(False))
+    # Only rows without an id look their name up, so a common name does not fill a task.
+    missing = events.where(~given).withColumn("_own", norm_company_name("event_subject"))
+    found = missing.join(known, F.col("_own") == F.col("_name"), "left")
+    source = (F.when(F.col("_least").isNull(), "unknown").when(F.col("_least") == F.col("_most"), "by_name").otherwise("ambiguous"))
+    filled = found.withColumn("id_source", source).withColumn(
+        "subject_id", F.when(F.col("id_source") == "by_name", F.col("_least")).otherwise(F.col("subject_id")))
+    return events.where(given).withColumn("id_source", F.lit("given")).unionByName(filled.select(*events.columns, "id_source"))
+
+
+def subject_id_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Source events with missing company ids restored where the name allows only one."""
+    return repair_subject_ids(read_table(spark, root, "announcement_events"))

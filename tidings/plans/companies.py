@@ -8,7 +8,7 @@ and status, each descending as text by code point with NULL last.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.labels import ACTIVE_KEYWORD, UNFAVOURABLE, event_polarity, keyword_priority_flag, substring_position
@@ -145,3 +145,31 @@ def profile(scores: DataFrame, events: DataFrame) -> DataFrame:
 def company_profile(spark: SparkSession, root: str) -> DataFrame:
     """Current status of each company with its event and unfavourable-event counts."""
     return profile(read_table(spark, root, "company_scores"), read_table(spark, root, "announcement_events"))
+
+
+def record_date(text: Column | str = "pub_date") -> Column:
+    """The date of ``yyyy-MM-dd``, ``yyyy/M/d`` or ``yyyyMMdd`` text, NULL for other text and days that do not exist."""
+    c = F.col(text) if isinstance(text, str) else text
+    dashed = (F.when(c.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), c)
+              .when(c.rlike(r"\A[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\z"), F.replace(c, F.lit("/"), F.lit("-")))
+              .when(c.rlike(r"\A[0-9]{8}\z"), F.concat_ws("-", F.substring(c, 1, 4), F.substring(c, 5, 2), F.substring(c, 7, 2))))
+    return dashed.try_cast("date")
+
+
+def status_periods(scores: DataFrame) -> DataFrame:
+    """Each company's status periods without gaps: ``company_id, status, valid_from, valid_to``.
+
+    Of several records on one date the active one holds, then the greatest
+    score and status.  One row per company and date reaches the windows, so a
+    company with many records does not fill a task.
+    """
+    dated = scores.withColumn("valid_from", record_date()).where("company_id is not null and status is not null and valid_from is not null")
+    daily = first_by_struct(dated, ["company_id", "valid_from"], [is_active(), F.col("score"), F.col("status")], ["status"])
+    by_date = Window.partitionBy("company_id").orderBy("valid_from")
+    changed = daily.withColumn("_before", F.lag("status").over(by_date)).where("_before is null or _before != status")
+    return changed.select("company_id", "status", "valid_from", F.lead("valid_from").over(by_date).alias("valid_to"))
+
+
+def company_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each company's history of status periods."""
+    return status_periods(read_table(spark, root, "company_scores"))

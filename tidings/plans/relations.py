@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tidings.operators.graph import connected_components, nearest_sources
 from tidings.operators.joins import broadcast_if_small
+from tidings.plans.activity import negative_alerts
+from tidings.plans.announcements import pairs
+from tidings.plans.landing import landed_all_days
 from tidings.plans.listings import directory
 from tidings.sources.tables import read_table
 
@@ -61,3 +64,23 @@ def associated_listed(events: DataFrame, dir_df: DataFrame, max_hops: int = 3) -
 def associated_listed_company(spark: SparkSession, root: str, max_hops: int = 3) -> DataFrame:
     """For each unlisted company, the nearest listed company through events."""
     return associated_listed(read_table(spark, root, "announcement_events"), directory(spark, root), max_hops)
+
+
+def exposure(events: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per day and company: how many related companies have unfavourable lines, these lines, and the company with most.
+
+    Lines are counted per company and day before they meet the relations, so
+    each counts once however many events link two companies.
+    """
+    one_way = pairs(events).select("subject_id", "object_id")
+    related = one_way.union(one_way.select("object_id", "subject_id")).distinct().toDF("company_id", "subject_id")
+    lines = negative_alerts(parsed, threshold=1).select("dt", "subject_id", "unfavourable")
+    met = related.join(lines, "subject_id").groupBy("dt", "company_id").agg(
+        F.count(F.lit(1)).alias("related"), F.sum("unfavourable").alias("unfavourable"),
+        F.min(F.struct(-F.col("unfavourable"), "subject_id")).alias("_worst"))
+    return met.select("dt", "company_id", "related", "unfavourable", F.col("_worst.subject_id").alias("worst_id"))
+
+
+def counterparty_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Companies exposed each day to unfavourable events at companies they have dealings with."""
+    return exposure(read_table(spark, root, "announcement_events"), landed_all_days(spark, root))
