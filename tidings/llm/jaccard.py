@@ -41,7 +41,7 @@ from tidings.sources.tables import read_table
 #: Sizes in one band differ by less than this factor; similarities below its inverse are not supported.
 BAND_GROWTH = 1.25
 #: Documents of one half of a block.
-HALF_BLOCK = 250
+HALF_BLOCK = 500
 #: Sketch bits for each n-gram that two similar sets may differ in.
 BITS_PER_DIFFERENCE = 16
 
@@ -163,7 +163,10 @@ def _in_blocks(members: DataFrame, group: list[str]) -> DataFrame:
 
 
 def _joined(ids: np.ndarray, near: np.ndarray) -> pd.DataFrame:
-    """``a, b`` for every set that ``near`` joins to an earlier one, directly or not: ``a`` is its group's first."""
+    """``a, b`` for every set that ``near`` joins to a smaller one, directly or not: ``a`` is the smallest it reaches.
+
+    ``ids`` are in order, so that the pairs of several blocks coincide where they can.
+    """
     found, open_ = [], np.ones(len(ids), bool)
     for root in range(len(ids)):
         if open_[root]:
@@ -181,6 +184,7 @@ def _joined(ids: np.ndarray, near: np.ndarray) -> pd.DataFrame:
 
 def _near_sketches(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Sets of a block joined by sketches near enough for a similar pair."""
+    rows = rows.sort_values("set_id")
     bits = np.unpackbits(np.stack([np.frombuffer(b, np.uint8) for b in rows["bits"]]), axis=1).astype(np.float32) * 2 - 1
     sizes = rows["size"].to_numpy()
     total = sizes[:, None] + sizes[None, :]
@@ -189,6 +193,7 @@ def _near_sketches(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
 
 def _similar(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Sets of a block joined by the true similarity of their n-grams."""
+    rows = rows.sort_values("set_id")
     sets = [np.frombuffer(b, np.uint64) for b in rows["grams"]]
     sizes = np.array([len(s) for s in sets])
     _, code, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -236,7 +241,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     bits = sketches.select("set_id", "band", "size", "bits").dropDuplicates(["set_id", "band"])
     near = (_in_blocks(members, family).join(bits, ["set_id", "band"]).groupBy(*family, "low", "high")
             .applyInPandas(lambda rows: _near_sketches(rows, percent), "a long, b long"))
-    clusters = stored(_components(stored(near, "near"), "cluster"), "clusters")
+    clusters = stored(_components(stored(near.distinct(), "near"), "cluster"), "clusters")
 
     # True links inside the clusters.
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,7 +257,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     sets = texts.select("text").mapInArrow(grams, "set_id long, grams binary").dropDuplicates(["set_id"])
     linked = (_in_blocks(clusters, ["cluster"]).join(sets, "set_id").groupBy("cluster", "low", "high")
               .applyInPandas(lambda rows: _similar(rows, percent), "a long, b long"))
-    groups = stored(_components(stored(linked, "linked"), "group"), "groups")
+    groups = stored(_components(stored(linked.distinct(), "linked"), "group"), "groups")
 
     firsts = documents.where("size > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     named = firsts.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
