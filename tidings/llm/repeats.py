@@ -45,9 +45,11 @@ def _batch(columns: list[list[np.ndarray]], names: list[str]) -> pa.RecordBatch:
 
 
 def anchors(docs: DataFrame, window: int = WINDOW_WORDS, block: int = BLOCK_WORDS) -> DataFrame:
-    """``anchor, id, position, reference`` of ``docs`` (``id, text``); texts shorter than ``window`` have none.
+    """``anchor, id, first, last, reference`` of ``docs`` (``id, text``); texts shorter than ``window`` have none.
 
-    ``reference`` marks the anchors that are blocks counted from the start.
+    ``first`` and ``last`` are word positions.  They differ where an anchor
+    comes again within ``window`` words, so that text which says the same over
+    and over has few rows.  ``reference`` marks blocks counted from the start.
     ``window`` is at least twice ``block`` less one.
     """
     run = (window - block + 1) // block  # whole blocks in any window
@@ -57,7 +59,7 @@ def anchors(docs: DataFrame, window: int = WINDOW_WORDS, block: int = BLOCK_WORD
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["id"].to_numpy()
-            found: list[list[np.ndarray]] = [[np.zeros(0, kind)] for kind in (np.int64, np.int64, np.int32, bool)]
+            found: list[list[np.ndarray]] = [[np.zeros(0, kind)] for kind in (np.int64, np.int64, np.int32, np.int32, bool)]
             for i, words in _each_text(batch):
                 if len(words) < window:
                     continue
@@ -70,25 +72,30 @@ def anchors(docs: DataFrame, window: int = WINDOW_WORDS, block: int = BLOCK_WORD
                 for s in steps:
                     chosen[s] |= hashes[s] == least
                 positions = np.flatnonzero(chosen)
-                for column, values in zip(found, (hashes[positions].astype(np.int64), np.full(len(positions), ids[i]),
-                                                  positions.astype(np.int32), positions % block == 0)):
+                positions = positions[np.argsort(hashes[positions], kind="stable")]
+                own = hashes[positions]
+                new = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (np.diff(positions) > window)]))
+                last = np.concatenate([new[1:], [len(positions)]]) - 1
+                for column, values in zip(found, (
+                        own[new].astype(np.int64), np.full(len(new), ids[i]), positions[new].astype(np.int32),
+                        positions[last].astype(np.int32), np.logical_or.reduceat(positions % block == 0, new))):
                     column.append(values)
-            yield _batch(found, ["anchor", "id", "position", "reference"])
+            yield _batch(found, ["anchor", "id", "first", "last", "reference"])
 
-    return docs.mapInArrow(find, "anchor long, id long, position int, reference boolean")
+    return docs.mapInArrow(find, "anchor long, id long, first int, last int, reference boolean")
 
 
 def _windows(docs: DataFrame, window: int, block: int) -> DataFrame:
-    """``passage, id, crc, start``: the windows of ``docs`` (``id, crc, text, positions``) that hold a position's block."""
+    """``passage, id, crc, start``: the windows of ``docs`` (``id, crc, text, firsts, lasts``) that hold a block from a first to its last position."""
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, crcs = batch["id"].to_numpy(), batch["crc"].to_numpy()
             found: list[list[np.ndarray]] = [[np.zeros(0, kind)] for kind in (np.int64, np.int64, np.int64, np.int32)]
             for i, words in _each_text(batch):
-                positions = np.array(batch["positions"][i].as_py())
+                firsts, lasts = (np.array(batch[c][i].as_py()) for c in ("firsts", "lasts"))
                 near = np.zeros(max(0, len(words) - window + 1) + 1, int)
-                np.add.at(near, np.clip(positions + block - window, 0, len(near) - 1), 1)
-                np.add.at(near, np.clip(positions + 1, 0, len(near) - 1), -1)
+                np.add.at(near, np.clip(firsts + block - window, 0, len(near) - 1), 1)
+                np.add.at(near, np.clip(lasts + 1, 0, len(near) - 1), -1)
                 starts = np.flatnonzero(np.cumsum(near)[:-1])
                 for column, values in zip(found, (run_hashes(words, starts, starts + window).astype(np.int64), np.full(len(starts), ids[i]),
                                                   np.full(len(starts), crcs[i]), starts.astype(np.int32))):
@@ -110,8 +117,9 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, block: int = B
     same = Window.partitionBy("anchor")
     shared = (anchors(texts.select("id", "text"), window, block)
               .withColumn("several", (F.min("id").over(same) < F.max("id").over(same)) & F.max("reference").over(same)).where("several"))
-    hits = stored(shared.groupBy("id").agg(F.collect_set("position").alias("positions")), "anchors")
-    near = _windows(texts.join(near_data(hits, F.size("positions") * 4 + 16), "id").select("id", "crc", "text", "positions"), window, block)
+    hits = stored(shared.groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("anchors")), "anchors")
+    near = _windows(texts.join(near_data(hits, F.size("anchors") * 8 + 16), "id").select(
+        "id", "crc", "text", F.col("anchors.first").alias("firsts"), F.col("anchors.last").alias("lasts")), window, block)
     repeats = near.withColumn("least", F.min("id").over(Window.partitionBy("passage"))).where("least < id")
     return stored(repeats.groupBy("id", "crc").agg(F.collect_set("start").alias("starts")), "repeats")
 
