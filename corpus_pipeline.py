@@ -21,18 +21,30 @@ from tidings.llm.tokens import vocabulary
 from tidings.sources.tables import read_table
 
 
+#: Documents are long, so fewer of them than usual go to a Python worker at a time.
+BATCH_ROWS = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Keep the memory of Python workers low in this session."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; those that fit none for sure go."""
+    small_batches(spark)
     return keep_identified(docs, fit_dictionaries(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group that 80 % of their 5-word shingles link."""
+    small_batches(spark)
     return one_of_each(docs, words=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without the passages of 50 words and more that an earlier document has."""
+    small_batches(spark)
     return cut_repeats(docs)
 
 
@@ -43,6 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of all documents with their places in sequences of 1024 tokens."""
+    small_batches(spark)
     pieces = stored(token_pieces(docs, vocabulary()), "pieces")
     return pack(pieces, ["doc_id", "piece", "start", "ids"])
 

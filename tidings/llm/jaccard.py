@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from tidings.llm.numbering import number_rows
 from tidings.llm.shared import near_data
 from tidings.llm.stored import stored
-from tidings.llm.wordhash import hashed_words, mixed, run_hashes
+from tidings.llm.wordhash import hashed_words, mixed, run_hashes, slices
 from tidings.operators.graph import connected_components
 from tidings.sources.tables import read_table
 
@@ -43,7 +43,9 @@ BAND_GROWTH = 1.25
 #: Documents of one half of a block.
 HALF_BLOCK = 500
 #: Sketch bits for each n-gram that two similar sets may differ in.
-BITS_PER_DIFFERENCE = 16
+BITS_PER_DIFFERENCE = 8
+#: Sets that a task remembers, to give the segments of a repeated one only once.
+MOST_SEEN = 100_000
 
 SKETCHES = ("doc_id long, text_hash long, size long, set_id long, own boolean, band int, bits binary, "
             "segments array<long>")
@@ -105,10 +107,10 @@ def sketched(docs: DataFrame, words: int, percent: int) -> DataFrame:
     that repeat within a batch carry their segments once.
     """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands, drawn = [], _bands(percent)
-        for batch in batches:
+        bands, drawn, seen = [], _bands(percent), set()
+        for batch in slices(batches):
             ids, hashes = batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist()
-            rows, seen = [], set()
+            rows = []
             for i, grams in shingles(batch["text"], words):
                 size = len(grams)
                 if not size:
@@ -126,6 +128,8 @@ def sketched(docs: DataFrame, words: int, percent: int) -> DataFrame:
                         rows.append((ids[i], hashes[i], size, set_id, size >= first, band,
                                      np.packbits(flipped.astype(np.uint8)).tobytes(), np.asarray(segments, np.uint64).astype(np.int64)))
                 seen.add(set_id)
+            if len(seen) > MOST_SEEN:
+                seen.clear()
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.binary(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * len(kinds), kinds)],
                                              names=[field.split()[0] for field in SKETCHES.split(", ")])
@@ -185,10 +189,12 @@ def _joined(ids: np.ndarray, near: np.ndarray) -> pd.DataFrame:
 def _near_sketches(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Sets of a block joined by sketches near enough for a similar pair."""
     rows = rows.sort_values("set_id")
-    bits = np.unpackbits(np.stack([np.frombuffer(b, np.uint8) for b in rows["bits"]]), axis=1).astype(np.float32) * 2 - 1
+    bits = np.unpackbits(np.stack([np.frombuffer(b, np.uint8) for b in rows["bits"]]), axis=1).astype(np.float32)
+    ones = bits.sum(axis=1)
+    apart = ones[:, None] + ones[None, :] - 2 * (bits @ bits.T)
     sizes = rows["size"].to_numpy()
     total = sizes[:, None] + sizes[None, :]
-    return _joined(rows["set_id"].to_numpy(), (bits.shape[1] - bits @ bits.T) / 2 * (100 + percent) <= total * (100 - percent))
+    return _joined(rows["set_id"].to_numpy(), apart * (100 + percent) <= total * (100 - percent))
 
 
 def _similar(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -245,7 +251,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     # True links inside the clusters.
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [(_set_id(s), s.tobytes()) for _, s in shingles(batch["text"], words) if len(s)]
             yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.binary())],
                                              names=["set_id", "grams"])

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tidings.llm.shared import near_data
 from tidings.llm.stored import stored
-from tidings.llm.wordhash import hashed_words, run_hashes
+from tidings.llm.wordhash import hashed_words, run_hashes, slices
 from tidings.sources.tables import read_table
 
 WINDOW_WORDS = 50
@@ -57,7 +57,7 @@ def anchors(docs: DataFrame, window: int = WINDOW_WORDS, block: int = BLOCK_WORD
         raise ValueError("a window must be long enough to hold a whole block wherever it begins")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             ids = batch["id"].to_numpy()
             found: list[list[np.ndarray]] = [[np.zeros(0, kind)] for kind in (np.int64, np.int64, np.int32, np.int32, bool)]
             for i, words in _each_text(batch):
@@ -88,7 +88,7 @@ def anchors(docs: DataFrame, window: int = WINDOW_WORDS, block: int = BLOCK_WORD
 def _windows(docs: DataFrame, window: int, block: int) -> DataFrame:
     """``passage, id, crc, start``: the windows of ``docs`` (``id, crc, text, firsts, lasts``) that hold a block from a first to its last position."""
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             ids, crcs = batch["id"].to_numpy(), batch["crc"].to_numpy()
             found: list[list[np.ndarray]] = [[np.zeros(0, kind)] for kind in (np.int64, np.int64, np.int64, np.int32)]
             for i, words in _each_text(batch):

@@ -17,7 +17,9 @@ BASE = 0x9E3779B97F4A7C15
 #: BASE times this is 1 modulo 2 ** 64.
 INVERSE = pow(BASE, -1, 1 << 64)
 #: Texts are hashed in groups of about so many bytes, or one longer text alone.
-GROUP_BYTES = 2_000_000
+GROUP_BYTES = 1 << 18
+#: Rows of a batch that are worked on together, so that a worker needs little memory.
+SLICE_ROWS = 500
 
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 _LOWER_VALUES = _BYTE_VALUES.copy()
@@ -29,7 +31,7 @@ _powers = {BASE: np.ones(1, np.uint64), INVERSE: np.ones(1, np.uint64)}
 def _power(base: int, count: int) -> np.ndarray:
     """``base ** 0, base ** 1, ...``, kept for later calls."""
     if len(_powers[base]) < count:
-        steps = np.full(max(count, 1 << 20), base, np.uint64)
+        steps = np.full(max(count, GROUP_BYTES), base, np.uint64)
         steps[0] = 1
         _powers[base] = np.multiply.accumulate(steps)
     return _powers[base][:count]
@@ -49,6 +51,13 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mixed((sums[ends] - sums[starts]) * _power(INVERSE, len(values) + 1)[starts])
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in small batches."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def hashed_words(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For groups of texts: the first text's number, all words' hashes, and where each text's words begin.
 
