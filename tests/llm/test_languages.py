@@ -48,6 +48,24 @@ def test_only_certain_texts_are_kept(spark, rows):
     assert len(kept & set(range(600))) > 590
 
 
+def test_copies_take_one_place(spark):
+    rng = random.Random(8)
+    texts = [sentence(rng, "aa", 12) for _ in range(40)]
+    rows = [(text, "aa") for text in texts for _ in range(300)]
+    learned = fit_dictionaries(spark.createDataFrame(rows, "text string, lang string"))["aa"].decode()
+    assert all(text in learned for text in texts)
+
+
+def test_a_shared_header_does_not_fill_the_dictionary(spark):
+    rng = random.Random(9)
+    header = sentence(rng, "bb", 60)
+    rows = [(header + " " + sentence(rng, "aa", 400), "aa") for _ in range(100)] + [("lomita " + "1 " * 5000, "cc")]
+    learned = fit_dictionaries(spark.createDataFrame(rows, "text string, lang string"))
+    words = learned["aa"].decode().split()
+    assert sum(w in header.split() for w in words) < len(words) / 2
+    assert "lomita" in learned["cc"].decode()
+
+
 def test_nothing_learned_and_no_documents(spark, tmp_path):
     spark.createDataFrame([(1, "lo mi", None)], "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/a/documents.parquet")
     assert [r["lang_pred"] for r in document_languages(spark, f"{tmp_path}/a").collect()] == ["und"]

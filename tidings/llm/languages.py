@@ -41,12 +41,19 @@ def _plain(text: str) -> bytes:
 def fit_dictionaries(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
     """A dictionary for each ``lang`` of ``labelled`` (columns ``text, lang``).
 
-    At most ``texts`` texts of a language, chosen by a hash, give their first
+    At most ``texts`` different texts of a language, chosen by a hash, give
     ``chars`` characters each, so the dictionaries stay small however many
-    rows there are.  Rows without a language or without letters teach nothing.
+    rows there are.  The hash also chooses where in its text a piece begins,
+    so that a header which many texts share does not fill the dictionary.
+    Rows without a language or without letters teach nothing.
     """
     rows = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-            .select("lang", F.substring("text", 1, chars).alias("text"), F.xxhash64("text").alias("draw")))
+            .select("lang", "text", F.xxhash64("text").alias("draw")))
+    begin = F.pmod("draw", F.greatest(F.char_length("text") - chars + 1, F.lit(1))).cast("int") + 1
+    piece = F.substring(F.col("text"), begin, F.lit(chars))
+    # A piece without letters gives way to the one at the text's first letter.
+    lettered = F.when(piece.rlike(r"\p{L}"), piece).otherwise(F.regexp_extract("text", rf"(?s)\p{{L}}.{{0,{chars - 1}}}", 0))
+    rows = rows.select("lang", "draw", lettered.alias("text")).distinct()
     sample = top_k_per_group(rows, ["lang"], [F.col("draw"), F.col("text")], texts).orderBy("lang", "rank").collect()
     found: dict[str, bytes] = {}
     for row in sample:
