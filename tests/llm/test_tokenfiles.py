@@ -36,5 +36,19 @@ def test_documents_across_blocks(spark, width):
     assert sorted(got) == sorted(x for name, ids in files.items() for x in expected(name, ids))
 
 
+def test_files_too_large_to_be_read_whole(spark, tmp_path):
+    rng = random.Random(3)
+    files = {f"f {k} é%20": [rng.choice([END, 8, 1792, 60_000]) for _ in range(k * 700)] for k in range(5)}
+    for name, ids in files.items():
+        (tmp_path / name).write_bytes(np.array(ids, "<u2").tobytes() + b"\1")
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 100)
+    try:
+        counts = token_counts(spark.read.format("binaryFile").load(str(tmp_path)), END, block_bytes=64)
+        got = [(r["path"].rsplit("/", 1)[1], *r[1:]) for r in counts.collect()]
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert sorted(got) == sorted(x for name, ids in files.items() for x in expected(name, ids))
+
+
 def test_no_files(spark):
     assert token_counts(spark.createDataFrame([], "path string, content binary"), END).collect() == []
