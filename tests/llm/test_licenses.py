@@ -20,6 +20,12 @@ from tidings.llm.licenses import BASE_PHRASES, document_licenses, rules, scan
     ("Creative Commons Attribution-ShareAlike 4.0 International", {"cc-by-sa-4.0"}),
     ("Released under the MIT License.", {"mit"}),
     ("GPLv3", {"gpl-3.0"}),
+    ("GPL3", {"gpl-3.0"}), ("LGPL2.1", {"lgpl-2.1"}), ("AGPL3", {"agpl-3.0"}), ("FDL1.3", {"gfdl-1.3"}), ("GPLv 2", {"gpl-2.0"}),
+    ("SPDX-License-Identifier: MIT", {"mit"}), ("SPDX-License-Identifier: MIT-0", {"mit-0"}),
+    ("SPDX-License-Identifier: ISC", {"isc"}), ("SPDX-License-Identifier: Zlib", {"zlib"}),
+    ("SPDX-License-Identifier: Unlicense", {"unlicense"}), ("SPDX-License-Identifier: BSD-3-Clause", {"bsd-3-clause"}),
+    ("SPDX-License-Identifier: (Apache-2.0 OR ISC OR MIT)", {"apache-2.0", "isc", "mit"}),
+    ("SPDX-License-Identifier: MIT OR Apache-2.0", {"apache-2.0", "mit"}),
     ("He went to MIT. License plates are issued by the state", {"mit"}),
     ("the general public may license the common area; open the database by cc", set()),
     ("", set()), (None, set()),

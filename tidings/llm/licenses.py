@@ -85,6 +85,14 @@ NOTICES = (
     ("x11", "x11", "x11 license"),
 )
 
+#: Licenses whose SPDX ids have no version to choose: label and the id's words.
+TAGGED = (
+    ("mit", "mit"), ("mit-0", "mit 0"), ("0bsd", "0bsd"), ("bsd-2-clause", "bsd 2 clause"), ("bsd-3-clause", "bsd 3 clause"),
+    ("bsd-4-clause", "bsd 4 clause"), ("isc", "isc"), ("zlib", "zlib"), ("unlicense", "unlicense"), ("wtfpl", "wtfpl"), ("ncsa", "ncsa"),
+    ("postgresql", "postgresql"), ("python", "(?:python|psf) 2 0"), ("openssl", "openssl"), ("ms-pl", "ms pl"), ("ms-rl", "ms rl"),
+    ("beerware", "beerware"), ("x11", "x11"),
+)
+
 LATER = "(?: of the license)?(?: or)?(?: at your option)?(?: any)? (?:later|newer)(?: version)?"
 
 #: Lower-cases A-Z and turns every other ASCII character that is no letter or digit into a space.
@@ -92,7 +100,10 @@ _PLAIN = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256))
 
 
 class Rule(NamedTuple):
-    """``rank`` orders rules, 0 first; ``certainty`` is the score that a detection gives."""
+    """``rank`` orders rules, 0 first; ``certainty`` is the score that a detection gives.
+
+    If ``pattern`` has a group, the detection is what the group matches.
+    """
 
     label: str
     rank: int
@@ -125,10 +136,16 @@ def rules() -> dict[bytes, list[Rule]]:
 
     A version of a license has five rules: its SPDX tag and its name, each
     also with "or later", and its short name.  One more finds the name alone.
+    A short name may be joined to what follows it, as in "GPL3" or "GPLv3".
+    Ids without versions count anywhere in a tag like "Apache-2.0 OR MIT".
     """
     found: dict[bytes, list[Rule]] = {}
     for label, keyword, words in NOTICES:
         found.setdefault(keyword.encode(), []).append(_rule(label, 2, 1.0, words))
+    versioned = "|".join(label.replace("-", " ") for label, *_ in VERSIONED)
+    tagged = "|".join(words for _, words in TAGGED)
+    others = f"(?:(?:(?:{versioned}) [0-9] [0-9](?: only| or later)?|{tagged}) (?:or|and) )*"
+    found[b"spdx"] = [_rule(label, 1, 1.0, f"spdx license identifier {others}({words})") for label, words in TAGGED]
     for label, keywords, name, short, versions in VERSIONED:
         own = [_rule(label, 5, 0.8, name)]
         admitting = {*keywords.split()}
@@ -141,7 +158,7 @@ def rules() -> dict[bytes, list[Rule]]:
                     _rule(f"{label}-{version}-or-later", 2, 1.0, f"{name}(?: license| international)* {number}{LATER}"),
                     _rule(f"{label}-{version}", 3, 0.95, f"{name}(?: license| international)* {number}"),
                     _rule(f"{label}-{version}", 4, 0.9, f"{short} ?{number}")]
-            admitting |= {f"{k}v{major}" for k in keywords.split()}
+            admitting |= {k + joined for k in keywords.split() for joined in (major, f"v{major}", "v", "ver", "version")}
         for keyword in admitting:
             found.setdefault(keyword.encode(), []).extend(own)
     return found
@@ -160,7 +177,8 @@ def scan(text: str | None) -> tuple[int, list[Detection]]:
     plain = b" " + b" ".join(words) + b" "
 
     def places(rule: Rule) -> list[tuple[int, int]]:
-        return [(plain.count(b" ", 0, m.start()) - 1, m[0].count(b" ") + 1) for m in rule.pattern.finditer(plain)]
+        part = rule.pattern.groups
+        return [(plain.count(b" ", 0, m.start(part)) - 1, m[part].count(b" ") + 1) for m in rule.pattern.finditer(plain)]
 
     kept: list[Detection] = []
     admitted = {rule: None for keyword in sorted(keywords) for rule in rules()[keyword]}
