@@ -38,6 +38,15 @@ def test_recall_and_order(spark):
     assert shared / got.shape[0] >= 0.93
 
 
+def test_outliers_beside_tight_groups(spark):
+    centers = np.eye(6) * 10
+    rows = [(i + 1000, [float(x) for x in centers[i % 6]]) for i in range(3000)]
+    rows += [(i, [float(x) for x in -50.0 * np.eye(6)[i]]) for i in range(6)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest(df, (F.col("vec_id") < 6) | (F.col("vec_id") % 100 == 0)).groupBy("query_id").count().collect()
+    assert len(got) == 36 and all(r["count"] == 20 for r in got)
+
+
 def test_odd_vectors(spark, tmp_path):
     rows = [(0, [1.0, 0.0]), (20, [0.5, 0.5]), (1, [2.0, 1.0]), (2, [2.0, 1.0]), (3, None), (4, [0.0, 0.0]), (5, [None, 1.0]),
             (6, [float("nan"), 1.0]), (7, [float("inf"), 1.0]), (40, [0.0, 0.0]), (8, [1.0]), (9, [])]

@@ -3,9 +3,10 @@
 The tree is fitted on a bounded sample; every vector is then put into one of
 its leaves.  A query walks the tree best bin first: a priority queue holds the
 open branches by how near their vectors are likely to come, and the walk ends
-after a number of leaves.  That number is widened, on queries from the sample,
-until the share of true neighbours found reaches the target.  Leaves and
-queries meet in groups of bounded size.
+after a number of leaves, but not before these hold enough vectors.  That
+number is widened, on queries from the sample, until the share of true
+neighbours found reaches the target.  Leaves and queries meet in groups of
+bounded size.
 """
 
 from __future__ import annotations
@@ -80,14 +81,19 @@ def leaves_of(tree: Tree, vectors: np.ndarray) -> np.ndarray:
     return found
 
 
-def best_bins(tree: Tree, query: np.ndarray, visits: int) -> list[int]:
-    """The first ``visits`` leaves of a best-bin-first walk for ``query``."""
+def best_bins(tree: Tree, query: np.ndarray, visits: int, held: np.ndarray | None = None, least: int = 0) -> list[int]:
+    """The first ``visits`` leaves of a best-bin-first walk for ``query``.
+
+    With ``held``, the number of vectors in each node's leaf, more leaves
+    follow until they hold ``least`` vectors together or none is left.
+    """
     promise = tree.centers @ query + 0.3 * np.linalg.norm(query) * tree.spread
-    queue, found = [(0.0, 0)], []
-    while queue and len(found) < visits:
+    queue, found, seen = [(0.0, 0)], [], 0
+    while queue and (len(found) < visits or held is not None and seen < least):
         _, node = heapq.heappop(queue)
         if not len(tree.children[node]):
             found.append(node)
+            seen += held[node] if held is not None else 0
         for child in tree.children[node]:
             heapq.heappush(queue, (-promise[child], int(child)))
     return found
@@ -144,7 +150,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = R
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                bins = [best_bins(tree, query, visits) for query in batch["vector"]]
+                bins = [best_bins(tree, query, visits, held, k + 1) for query in batch["vector"]]
                 # The k-th sampled vector in these leaves, the query itself aside: what is farther is not needed.
                 known = [np.sort(sample[np.isin(sampled, own)] @ query) for own, query in zip(bins, batch["vector"])]
                 least = [scores[-k - 1] if len(scores) > k else -np.inf for scores in known]
@@ -172,6 +178,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = R
     copies = Window.partitionBy("vector").orderBy("vec_id", "row")
     distinct = usable.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
     leaves = stored(distinct.select("row", "vec_id", "vector").mapInPandas(put, f"{columns}, leaf long"), "leaves")
+    held = np.zeros(len(tree.children), int)
+    for leaf, rows in leaves.groupBy("leaf").count().collect():
+        held[leaf] = rows
     queries = usable.where("is_query").select("row", "vec_id", "vector")
     query_parts = -(-queries.count() // PART) or 1
     # One row for each leaf of the tree.
