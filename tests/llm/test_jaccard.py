@@ -52,9 +52,9 @@ def rows():
     return [*zip(ids, found), (5, None), (6, ""), (7, " \n"), (ids[0], found[0]), (ids[1], "one id with another text"), (None, found[2]), (None, found[3])]
 
 
-@pytest.mark.parametrize("words, percent, half", [(4, 85, 500), (5, 80, 2)])
-def test_components_equal_those_of_all_pairs(spark, rows, words, percent, half, monkeypatch):
-    monkeypatch.setattr(jaccard, "HALF_BLOCK", half)
+@pytest.mark.parametrize("words, percent, part", [(4, 85, 500), (5, 80, 2)])
+def test_components_equal_those_of_all_pairs(spark, rows, words, percent, part, monkeypatch):
+    monkeypatch.setattr(jaccard, "PART_SETS", part)
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("size", F.lit("clash")).repartition(6)
     got = similar_documents(df, words, percent).select("doc_id", "n_shingles", "component_id").collect()
     groups, sets = groups_of(rows, words, percent), sets_of(rows, words)

@@ -58,3 +58,11 @@ def test_places_of_base_phrases(spark, tmp_path):
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert document_licenses(spark, str(tmp_path)).collect() == []
+
+
+def test_a_long_text_full_of_names():
+    names = ["GNU General Public License version 3", "Apache License 2.0", "MIT license", "some other words"]
+    n_words, found = scan("\n".join(names * 20_000))
+    assert n_words == 20_000 * sum(len(re.findall("[A-Za-z0-9]+", name)) for name in names)
+    assert sum(d.base for d in found) == 60_000
+    assert sum(d.label == "gpl-3.0" for d in found) == 20_000

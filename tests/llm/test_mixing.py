@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tidings.llm.mixing import mix_documents, permuted, source_mix, source_targets
+from tidings.llm.mixing import mix_documents, mix_texts, permuted, source_mix, source_targets
 
 
 def water_filling(sizes, weights=(5, 2, 1), most=3):
@@ -84,3 +84,12 @@ def test_slots_are_filled_once_and_shards_mix_the_sources(spark):
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
     assert source_mix(spark, str(tmp_path)).collect() == []
+
+
+def test_a_very_long_text_is_mixed_whole_words_at_a_time(spark):
+    words = [f"w{i}" for i in range(200_000)]
+    rows = [(1, "a", " ".join(words), "kept"), (2, "b", "few other words", "kept")]
+    got = mix_texts(spark.createDataFrame(rows, "doc_id long, source string, text string, start string")).collect()
+    assert {r["start"] for r in got} == {"kept"}
+    taken = [w for r in got if r["doc_id"] == 1 for w in r["text"].split()]
+    assert len(taken) == 200_003 - 9 and set(taken) <= set(words)

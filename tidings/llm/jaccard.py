@@ -11,13 +11,17 @@ their sizes.  The join is exact and has four steps:
    segments.  Within a segment's
    documents, each is paired with the first one only; documents with the same
    first partner form a family.
-2. Families are compared by their sketches.  Documents whose sketches are
-   near enough, directly or through others, form a cluster.
-3. Clusters are compared by their n-grams, which gives the true links.
+2. Sketches of a family are compared with that of its first document; only
+   those that are not near it are compared with the whole family.  The near
+   pairs kept are those needed to join what near sketches join.
+3. Each document is compared by its n-grams with the first one that it is near
+   to, which gives true links.  Only where that leaves near documents apart,
+   they are compared with all documents around them.
 4. Documents reached by links share a component.
 
-Equal sets are joined beforehand and take part once.  Families and clusters
-are compared in blocks of bounded size, whatever their own size.
+Equal sets are joined beforehand and take part once.  So a family of near
+copies takes work in proportion to its size.  Comparisons within a group are
+made in blocks of bounded size, whatever the size of the group.
 """
 
 from __future__ import annotations
@@ -28,11 +32,11 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm.numbering import number_rows
-from tidings.llm.shared import near_data
+from tidings.llm.shared import split_by
 from tidings.llm.stored import stored
 from tidings.llm.wordhash import hashed_words, mixed, run_hashes, slices
 from tidings.operators.graph import connected_components
@@ -40,14 +44,19 @@ from tidings.sources.tables import read_table
 
 #: Sizes in one band differ by less than this factor; similarities below its inverse are not supported.
 BAND_GROWTH = 1.25
-#: Documents of one half of a block.
-HALF_BLOCK = 500
+#: Sets are compared in blocks of two parts; each has at most so many sets, and bytes unless a single set has more.
+PART_SETS = 500
+PART_BYTES = 4 << 20
+#: Sketch bits or n-grams that a block works on at a time.
+COLUMNS = 4096
+#: Pairs with one first set that are compared in a row.
+PARENT_PAIRS = 4096
 #: Sketch bits for each n-gram that two similar sets may differ in.
 BITS_PER_DIFFERENCE = 8
 #: Sets that a task remembers, to give the segments of a repeated one only once.
 MOST_SEEN = 100_000
 
-SKETCHES = ("doc_id long, text_hash long, size long, set_id long, own boolean, band int, bits binary, "
+SKETCHES = ("doc_id long, text_hash long, size long, set_id long, own boolean, band int, bits array<long>, "
             "segments array<long>")
 
 
@@ -114,7 +123,7 @@ def sketched(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for i, grams in shingles(batch["text"], words):
                 size = len(grams)
                 if not size:
-                    rows.append((ids[i], hashes[i], 0, 0, True, -1, b"", []))
+                    rows.append((ids[i], hashes[i], 0, 0, True, -1, [], []))
                     continue
                 while not bands or bands[-1][0] * percent <= size * 100:
                     bands.append(next(drawn))
@@ -126,11 +135,11 @@ def sketched(docs: DataFrame, words: int, percent: int) -> DataFrame:
                         # Where no n-gram may differ, only equal sets are similar.
                         segments = _segments(grams, band, differences) if differences and set_id not in seen else []
                         rows.append((ids[i], hashes[i], size, set_id, size >= first, band,
-                                     np.packbits(flipped.astype(np.uint8)).tobytes(), np.asarray(segments, np.uint64).astype(np.int64)))
+                                     np.packbits(flipped.astype(np.uint8)).view(np.int64), np.asarray(segments, np.uint64).astype(np.int64)))
                 seen.add(set_id)
             if len(seen) > MOST_SEEN:
                 seen.clear()
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.binary(), pa.list_(pa.int64()))
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * len(kinds), kinds)],
                                              names=[field.split()[0] for field in SKETCHES.split(", ")])
 
@@ -157,66 +166,142 @@ def _first_partners(sketches: DataFrame) -> DataFrame:
             .mapInArrow(pair, "band int, first long, set_id long").distinct())
 
 
-def _in_blocks(members: DataFrame, group: list[str]) -> DataFrame:
-    """``members`` (``group`` and ``set_id``) dealt to blocks in which every two of a group meet."""
-    halves = number_rows(members, group, ["set_id"], "__nth").withColumn("__half", F.floor(F.col("__nth") / HALF_BLOCK))
-    sizes = members.groupBy(*group).agg(F.floor((F.count(F.lit(1)) - 1) / HALF_BLOCK).alias("__last"))
-    others = F.expr("if(__last = 0, array(0L), filter(sequence(0L, __last), h -> h != __half))")
-    return (halves.join(sizes, group).withColumn("__other", F.explode(others))
-            .select(*group, "set_id", F.least("__half", "__other").alias("low"), F.greatest("__half", "__other").alias("high")))
+def _differences(left: pd.Series, right: pd.Series) -> np.ndarray:
+    """In how many bits each sketch of ``left`` differs from each of ``right``."""
+    left, right = (np.stack(bits).view(np.uint8) for bits in (left, right))
+    apart = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, left.shape[1], COLUMNS // 8):
+        ours, theirs = (np.unpackbits(bits[:, start:start + COLUMNS // 8], axis=1).astype(np.float32) for bits in (left, right))
+        apart += ours.sum(axis=1)[:, None] + theirs.sum(axis=1)[None, :] - 2 * (ours @ theirs.T)
+    return apart
+
+
+def _intersections(left: pd.Series, right: pd.Series) -> np.ndarray:
+    """How many n-grams each set of ``left`` has in common with each of ``right``."""
+    sets = [*left, *right]
+    values, code = np.unique(np.concatenate(sets), return_inverse=True)
+    owner, order = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.argsort(code, kind="stable")
+    owner, code = owner[order], code[order]
+    both = np.zeros((len(left), len(right)))
+    for start in range(0, len(values), COLUMNS):
+        low, high = np.searchsorted(code, [start, start + COLUMNS])
+        has = np.zeros((len(sets), COLUMNS), np.float32)
+        has[owner[low:high], code[low:high] - start] = 1
+        both += has[:len(left)] @ has[len(left):].T
+    return both
+
+
+def _joining(left: pd.DataFrame, right: pd.DataFrame, near: np.ndarray) -> pd.DataFrame:
+    """Pairs ``a, b`` of near sets, as few as join all labels that near sets join (``a < b``)."""
+    labels, at = np.unique(np.concatenate([left["label"], right["label"]]), return_inverse=True)
+    i, j = np.nonzero(near & (at[:len(left), None] != at[None, len(left):]))
+    pair = np.full((len(labels), len(labels)), -1)  # one pair of sets for each pair of labels
+    pair[at[i], at[len(left) + j]] = pair[at[len(left) + j], at[i]] = i * len(right) + j
+    found, open_ = [], np.ones(len(labels), bool)
+    for root in np.unique(at[i]):
+        frontier = np.array([root]) if open_[root] else ()
+        open_[root] = False
+        while len(frontier):
+            rest = np.flatnonzero(open_)
+            joins = pair[np.ix_(frontier, rest)]
+            reached = (joins >= 0).any(axis=0)
+            found.append(joins[(joins[:, reached] >= 0).argmax(axis=0), np.flatnonzero(reached)])
+            frontier = rest[reached]
+            open_[frontier] = False
+    chosen = np.concatenate(found) if found else np.zeros(0, int)
+    ours, theirs = left["set_id"].to_numpy()[chosen // max(1, len(right))], right["set_id"].to_numpy()[chosen % max(1, len(right))]
+    return pd.DataFrame({"a": np.minimum(ours, theirs), "b": np.maximum(ours, theirs)})
+
+
+def _blocks(members: DataFrame, group: list[str], size: Column) -> DataFrame:
+    """``members`` (``group, set_id, label, open``) dealt to blocks where each open one meets all of its group.
+
+    A block has the open sets of one part, marked ``left``, and all sets of
+    another.  Parts are bounded by sets and by ``size``, the bytes of each.
+    """
+    step = F.greatest(size, F.lit(PART_BYTES // PART_SETS)).cast("long")
+    parts = [number_rows(rows, group, ["set_id"], "__at", step).withColumn("__part", F.floor(F.col("__at") / PART_BYTES)).drop("__at")
+             for rows in (members.where("open"), members)]
+    last = [part.groupBy(*group).agg(F.max("__part").alias("__last")) for part in parts]
+    dealt = [part.join(others, group).withColumn("__other", F.explode(F.sequence(F.lit(0).cast("long"), "__last")))
+             for part, others in zip(parts, reversed(last))]
+    columns = [*group, "set_id", "label"]
+    return (dealt[0].select(*columns, F.lit(True).alias("left"), F.col("__part").alias("part"), F.col("__other").alias("other"))
+            .unionByName(dealt[1].select(*columns, F.lit(False).alias("left"), F.col("__other").alias("part"), F.col("__part").alias("other"))))
+
+
+def _near_pairs(sketches: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: pairs of sets with near sketches that join all sets which similar pairs can join.
+
+    A family's sets are first compared with the one that they all met.  Those
+    not near it are then compared with the whole family.
+    """
+    family = ["band", "first"]
+    partners = stored(_first_partners(sketches), "partners")
+    bits = stored(sketches.where("size > 0").select("band", "set_id", "size", "bits").dropDuplicates(["set_id", "band"]), "bits")
+    firsts = bits.select("band", F.col("set_id").alias("first"), F.col("size").alias("__size"), F.col("bits").alias("__bits"))
+    flipped = F.aggregate(F.zip_with("bits", "__bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    stars = stored(partners.join(bits, ["set_id", "band"]).join(firsts, family).select(
+        *family, "set_id", "size", (flipped * (100 + percent) > (F.col("size") + F.col("__size")) * (100 - percent)).alias("open")), "stars")
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        left, right = rows[rows["left"]], rows[~rows["left"]]
+        total = left["size"].to_numpy()[:, None] + right["size"].to_numpy()[None, :]
+        return _joining(left, right, _differences(left["bits"], right["bits"]) * (100 + percent) <= total * (100 - percent))
 
+    members = (stars.join(stars.where("open").select(*family).distinct(), family, "left_semi")
+               .withColumn("label", F.when(F.col("open"), F.col("set_id")).otherwise(F.col("first"))))
+    others = (_blocks(members, family, F.col("size") * (BITS_PER_DIFFERENCE / 8)).join(bits, ["set_id", "band"])
+              .groupBy(*family, "part", "other").applyInPandas(compare, "a long, b long"))
+    return stored(stars.where("not open").select(F.col("first").alias("a"), F.col("set_id").alias("b")).unionByName(others).distinct(), "near")
 
-def _joined(ids: np.ndarray, near: np.ndarray) -> pd.DataFrame:
-    """``a, b`` for every set that ``near`` joins to a smaller one, directly or not: ``a`` is the smallest it reaches.
 
-    ``ids`` are in order, so that the pairs of several blocks coincide where they can.
+def _with_grams(docs: DataFrame, texts: DataFrame, words: int, uses: DataFrame) -> DataFrame:
+    """``uses`` (``set_id`` and more) with ``grams``, the n-grams of each set.
+
+    ``texts`` has one ``text_hash`` for each ``set_id``.  Only these texts are read again.
     """
-    found, open_ = [], np.ones(len(ids), bool)
-    for root in range(len(ids)):
-        if open_[root]:
-            reached = np.zeros(len(ids), bool)
-            reached[root] = edge = True
-            frontier = reached.copy()
-            while edge:
-                frontier = near[frontier].any(axis=0) & ~reached
-                reached |= frontier
-                edge = frontier.any()
-            open_ &= ~reached
-            found += [(ids[root], ids[i]) for i in np.flatnonzero(reached) if i != root]
-    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-
-def _near_sketches(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Sets of a block joined by sketches near enough for a similar pair."""
-    rows = rows.sort_values("set_id")
-    bits = np.unpackbits(np.stack([np.frombuffer(b, np.uint8) for b in rows["bits"]]), axis=1).astype(np.float32)
-    ones = bits.sum(axis=1)
-    apart = ones[:, None] + ones[None, :] - 2 * (bits @ bits.T)
-    sizes = rows["size"].to_numpy()
-    total = sizes[:, None] + sizes[None, :]
-    return _joined(rows["set_id"].to_numpy(), apart * (100 + percent) <= total * (100 - percent))
-
-
-def _similar(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Sets of a block joined by the true similarity of their n-grams."""
-    rows = rows.sort_values("set_id")
-    sets = [np.frombuffer(b, np.uint64) for b in rows["grams"]]
-    sizes = np.array([len(s) for s in sets])
-    _, code, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = np.cumsum(times > 1) - 1  # n-grams of one document only are in no intersection
-    owner, kept = np.repeat(np.arange(len(sets)), sizes), times[code] > 1
-    owner, column = owner[kept], shared[code[kept]]
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
-    both = np.zeros((len(sets), len(sets)))
-    width = 4096
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
-        low, high = np.searchsorted(column, [start, start + width])
-        has = np.zeros((len(sets), width), np.float32)
-        has[owner[low:high], column[low:high] - start] = 1
-        both += has @ has.T
-    union = sizes[:, None] + sizes[None, :] - both
-    return _joined(rows["set_id"].to_numpy(), 100 * both >= percent * union)
+    columns = [c for c in uses.columns if c != "set_id"]
+    wanted = stored(uses.groupBy("set_id").agg(F.collect_list(F.struct(*columns)).alias("uses")).join(texts, "set_id"), "uses")
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = [s.view(np.int64) for _, s in shingles(batch["text"], words)]
+            bounds = np.cumsum([0, *map(len, found)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch["set_id"], batch["uses"], pa.ListArray.from_arrays(bounds, np.concatenate([np.zeros(0, np.int64), *found]))],
+                                             names=["set_id", "uses", "grams"])
+
+    keyed = docs.select(F.col("text").cast("string"), F.xxhash64("text").alias("text_hash"))
+    chosen, _ = split_by(keyed, F.col("text_hash"), wanted, F.col("text_hash"))
+    kinds = wanted.select("set_id", "uses", F.array(F.lit(0).cast("long")).alias("grams")).schema
+    return (chosen.dropDuplicates(["text_hash"]).join(wanted, "text_hash").select("set_id", "uses", "text").mapInArrow(grams, kinds)
+            .select("set_id", "grams", F.explode("uses").alias("use")).select("set_id", "grams", "use.*"))
+
+
+def _similar_pairs(pairs: DataFrame, docs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a, b``) whose sets are similar."""
+    many = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / PARENT_PAIRS).alias("__parts")).where("__parts > 1")
+    keyed = pairs.join(many, "a", "left").withColumn("part", F.pmod(F.xxhash64("b"), F.coalesce("__parts", F.lit(1))))
+    uses = (keyed.select(F.col("b").alias("set_id"), "a", "part", F.lit(1).alias("second"))
+            .unionByName(keyed.select(F.col("a").alias("set_id"), "a", "part", F.lit(0).alias("second")).distinct()))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = None  # the n-grams of the last ``a``
+        for batch in slices(batches):
+            ids, ours, second = (batch[c].to_numpy() for c in ("set_id", "a", "second"))
+            bounds, values, found = batch["grams"].offsets.to_numpy(), batch["grams"].values.to_numpy(), []
+            for i, (start, end) in enumerate(zip(bounds[:-1], bounds[1:])):
+                own = values[start:end].view(np.uint64)
+                if second[i]:
+                    both = np.count_nonzero(first[np.minimum(np.searchsorted(first, own), len(first) - 1)] == own)
+                    if 100 * both >= percent * (len(first) + len(own) - both):
+                        found.append(i)
+                else:
+                    first = own.copy()
+            yield pa.RecordBatch.from_arrays([pa.array(ours[found]), pa.array(ids[found])], names=["a", "b"])
+
+    return (_with_grams(docs, texts, words, uses).repartition("a", "part").sortWithinPartitions("a", "part", "second")
+            .select("set_id", "a", "second", "grams").mapInArrow(compare, "a long, b long"))
 
 
 def _components(edges: DataFrame, name: str) -> DataFrame:
@@ -226,6 +311,41 @@ def _components(edges: DataFrame, name: str) -> DataFrame:
         F.col("node").alias("set_id"), F.col("component").alias(name))
 
 
+def _groups(near: DataFrame, docs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """``set_id, group``: the sets that similar pairs join; ``near`` has pairs that join all of them, and others.
+
+    Each set is compared with the smallest that it is near to.  That joins
+    most groups.  Where near sets are still apart, those outside the largest
+    group are compared with all sets around.
+    """
+    links = stored(_similar_pairs(near.groupBy("b").agg(F.min("a").alias("a")), docs, texts, words, percent), "links")
+    groups = stored(_components(links, "group"), "groups")
+    labels = stored(near.select(F.col("a").alias("set_id")).union(near.select("b")).distinct().join(groups, "set_id", "left").select(
+        "set_id", F.coalesce("group", "set_id").alias("label")), "labels")
+    apart = near
+    for end in ("a", "b"):
+        apart = apart.join(labels.withColumnRenamed("set_id", end), end).withColumn(end, F.col("label")).drop("label")
+    apart = stored(apart.where("a != b").distinct(), "apart")
+    if apart.isEmpty():
+        return groups
+
+    around = stored(labels.join(_components(apart, "cluster").withColumnRenamed("set_id", "label"), "label")
+                    .join(texts, "set_id"), "around")
+    largest = (around.groupBy("cluster", "label").count().groupBy("cluster")
+               .agg(F.max_by("label", F.struct("count", "label")).alias("__largest")))
+    members = around.join(largest, "cluster").withColumn("open", F.col("label") != F.col("__largest")).drop("__largest", "text_hash")
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        left, right = rows[rows["left"]], rows[~rows["left"]]
+        both = _intersections(left["grams"], right["grams"])
+        union = left["grams"].map(len).to_numpy()[:, None] + right["grams"].map(len).to_numpy()[None, :] - both
+        return _joining(left, right, 100 * both >= percent * union)
+
+    more = (_with_grams(docs, texts, words, _blocks(members, ["cluster"], F.col("size") * 8))
+            .groupBy("cluster", "part", "other").applyInPandas(compare, "a long, b long"))
+    return stored(_components(stored(links.unionByName(more), "all-links"), "group"), "all-groups")
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The component of each row of ``docs`` (``doc_id, text``): ``doc_id, text_hash, n_shingles, set_id, group, component_id``.
 
@@ -239,31 +359,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         raise ValueError(f"similarities below {100 / BAND_GROWTH:g} % are not supported")
     sketches = stored(sketched(docs, words, percent), "sketches")
     documents = sketches.where("own").select("doc_id", "text_hash", "size", "set_id")
-
-    # Families by equal segments, clusters by near sketches.
-    partners = stored(_first_partners(sketches), "partners")
-    family = ["band", "first"]
-    members = partners.unionByName(partners.select(*family, F.col("first").alias("set_id")).distinct())
-    bits = sketches.select("set_id", "band", "size", "bits").dropDuplicates(["set_id", "band"])
-    near = (_in_blocks(members, family).join(bits, ["set_id", "band"]).groupBy(*family, "low", "high")
-            .applyInPandas(lambda rows: _near_sketches(rows, percent), "a long, b long"))
-    clusters = stored(_components(stored(near.distinct(), "near"), "cluster"), "clusters")
-
-    # True links inside the clusters.
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            found = [(_set_id(s), s.tobytes()) for _, s in shingles(batch["text"], words) if len(s)]
-            yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.binary())],
-                                             names=["set_id", "grams"])
-
-    # One text for each clustered set is read again.
-    chosen = stored(documents.join(clusters, "set_id").groupBy("set_id").agg(F.min("text_hash").alias("text_hash")), "chosen")
-    texts = docs.select(F.col("text").cast("string"), F.xxhash64("text").alias("text_hash")).join(
-        near_data(chosen.select("text_hash"), 8), "text_hash", "left_semi")
-    sets = texts.select("text").mapInArrow(grams, "set_id long, grams binary").dropDuplicates(["set_id"])
-    linked = (_in_blocks(clusters, ["cluster"]).join(sets, "set_id").groupBy("cluster", "low", "high")
-              .applyInPandas(lambda rows: _similar(rows, percent), "a long, b long"))
-    groups = stored(_components(stored(linked.distinct(), "linked"), "group"), "groups")
+    near = _near_pairs(sketches, percent)
+    # One text for each set that is near another.
+    sets = near.select(F.col("a").alias("set_id")).union(near.select("b")).distinct()
+    texts = stored(documents.join(sets, "set_id").groupBy("set_id").agg(F.min("text_hash").alias("text_hash"), F.min("size").alias("size")), "texts")
+    groups = _groups(near, docs, texts, words, percent)
 
     firsts = documents.where("size > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     named = firsts.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
@@ -285,11 +385,12 @@ def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     first = keyed.groupBy("group").agg(F.min(F.struct("__id", "__hash")).alias("first"), F.count(F.lit(1)).alias("rows"))
     extra = stored(keyed.join(first.where("rows > 1"), "group").groupBy("__id", "__hash", "first").count().select(
         "__id", "__hash", (F.struct("__id", "__hash") != F.col("first")).alias("__other"), F.col("count").alias("__copies")), "similar")
-    key = (F.coalesce(docs["doc_id"].cast("long"), last) == F.col("__id")) & (F.xxhash64(docs["text"]) == F.col("__hash"))
-    marked = docs.join(near_data(extra, 32), key, "left").drop("__id", "__hash")
-    kept = marked.where("not coalesce(__other, false)")
+    marked, alone = split_by(docs, F.xxhash64("text"), extra, F.col("__hash"))
+    key = (F.coalesce(marked["doc_id"].cast("long"), last) == F.col("__id")) & (F.xxhash64(marked["text"]) == F.col("__hash"))
+    kept = marked.join(extra, key, "left").drop("__id", "__hash").where("not coalesce(__other, false)")
     single = kept.where("coalesce(__copies, 1) = 1").drop("__other", "__copies")
-    return single.unionByName(kept.where("__copies > 1").drop("__other", "__copies").dropDuplicates(["doc_id", "text"]))
+    repeated = kept.where("__copies > 1").drop("__other", "__copies").dropDuplicates(["doc_id", "text"])
+    return alone.unionByName(single).unionByName(repeated)
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

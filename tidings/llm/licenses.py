@@ -10,9 +10,13 @@ gives one label instead of three.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from functools import lru_cache
+from operator import itemgetter
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -176,16 +180,25 @@ def scan(text: str | None) -> tuple[int, list[Detection]]:
         return len(words), []
     plain = b" " + b" ".join(words) + b" "
 
-    def places(rule: Rule) -> list[tuple[int, int]]:
-        part = rule.pattern.groups
-        return [(plain.count(b" ", 0, m.start(part)) - 1, m[part].count(b" ") + 1) for m in rule.pattern.finditer(plain)]
+    spaces = np.flatnonzero(np.frombuffer(plain, np.uint8) == 0x20)
+
+    def places(rule: Rule) -> Iterator[tuple[int, int]]:
+        """The first word and the number of words of each match."""
+        spans = np.array([m.span(rule.pattern.groups) for m in rule.pattern.finditer(plain)]).reshape(-1, 2)
+        starts, ends = np.searchsorted(spaces, spans).T
+        return zip((starts - 1).tolist(), (ends - starts + 1).tolist())
 
     kept: list[Detection] = []
+    widest: list[tuple[int, int]] = []  # first and last word of kept ones that lie in no other: both ascend
     admitted = {rule: None for keyword in sorted(keywords) for rule in rules()[keyword]}
     matches = [(rule, first, length) for rule in admitted for first, length in places(rule)]
     for rule, first, length in sorted(matches, key=lambda m: (m[0].rank, -m[2], m[1], m[0].label)):
-        if not any(d.first_word <= first and first + length <= d.first_word + d.words for d in kept):
+        last = first + length - 1
+        at = bisect_right(widest, first, key=itemgetter(0))
+        if not at or widest[at - 1][1] < last:
             kept.append(Detection(rule.label, False, first, length, rule.certainty))
+            at = bisect_left(widest, first, key=itemgetter(0))
+            widest[at:bisect_right(widest, last, lo=at, key=itemgetter(1))] = [(first, last)]
     kept += [Detection(r.label, True, first, length, r.certainty) for r in BASE_RULES for first, length in places(r)]
     return len(words), sorted(kept, key=lambda d: (d.first_word, d.words, d.label))
 

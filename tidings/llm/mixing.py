@@ -167,8 +167,11 @@ def mix_texts(docs: DataFrame) -> DataFrame:
              .select("__id", "__hash", "__parts", (F.col("__words") == F.col("size")).alias("__whole")))
     # Repeated rows take words each for itself, so their text is needed once.
     texts = docs.dropDuplicates(["doc_id", "text"])
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    chosen = F.array_join(F.flatten(F.transform("__parts", lambda p: F.slice(words, (p["first"] + 1).cast("int"), p["words"].cast("int")))), " ")
+    # As the only item of an array, the words are found once for each text, not for each part.
+    words = F.array(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+    taken_words = F.transform(words, lambda w: F.array_join(F.flatten(F.transform(
+        "__parts", lambda p: F.slice(w, (p["first"] + 1).cast("int"), p["words"].cast("int")))), " "))
+    chosen = F.element_at(taken_words, 1)
     mixed = texts.join(parts, texts["doc_id"].eqNullSafe(F.col("__id")) & (F.xxhash64(texts["text"]) == F.col("__hash"))).withColumn(
         "text", F.when(F.col("__whole"), F.col("text")).otherwise(chosen))
     if "n_chars" in docs.columns:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_rows(df: DataFrame, keys: Sequence[str], identity: Sequence[str], name: str) -> DataFrame:
-    """Add ``name``: 0, 1, 2, ... within each group of ``keys``.
+def number_rows(df: DataFrame, keys: Sequence[str], identity: Sequence[str], name: str,
+                step: Column | None = None) -> DataFrame:
+    """Add ``name``: 0, 1, 2, ... within each group of ``keys``; with ``step``, the sum of it over the rows before.
 
     A group is cut into buckets by a hash of the ``identity`` columns, each
     bucket is numbered on its own and shifted by the rows of the buckets
@@ -18,12 +19,14 @@ def number_rows(df: DataFrame, keys: Sequence[str], identity: Sequence[str], nam
     numbered in any order.
     """
     buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    split = df.withColumn("__bucket", F.pmod(F.xxhash64(*identity), F.lit(buckets)).cast("int"))
+    split = (df.withColumn("__bucket", F.pmod(F.xxhash64(*identity), F.lit(buckets)).cast("int"))
+             .withColumn("__step", F.lit(1) if step is None else step))
     group = [*keys, "__bucket"]
     before = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = (split.groupBy(*group).agg(F.count(F.lit(1)).alias("__rows"))
+    shifts = (split.groupBy(*group).agg(F.sum("__step").alias("__rows"))
               .withColumn("__shift", F.coalesce(F.sum("__rows").over(before), F.lit(0))).drop("__rows"))
-    numbered = split.withColumn("__row", F.row_number().over(Window.partitionBy(*group).orderBy(*identity)) - 1)
+    inside = Window.partitionBy(*group).orderBy(*identity).rowsBetween(Window.unboundedPreceding, -1)
+    numbered = split.withColumn("__row", F.coalesce(F.sum("__step").over(inside), F.lit(0)))
     return (numbered.join(shifts, group)
             .withColumn(name, (F.col("__row") + F.col("__shift")).cast("long"))
-            .drop("__bucket", "__row", "__shift"))
+            .drop("__bucket", "__step", "__row", "__shift"))

@@ -18,10 +18,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm.shared import near_data
+from tidings.llm.shared import split_by
 from tidings.llm.stored import stored
 from tidings.llm.wordhash import hashed_words, run_hashes, slices
 from tidings.sources.tables import read_table
@@ -45,7 +45,7 @@ def _batch(columns: list[list[np.ndarray]], names: list[str]) -> pa.RecordBatch:
 
 
 def anchors(docs: DataFrame, window: int = WINDOW_WORDS, block: int = BLOCK_WORDS) -> DataFrame:
-    """``anchor, id, first, last, reference`` of ``docs`` (``id, text``); texts shorter than ``window`` have none.
+    """``anchor, id, part, first, last, reference`` of ``docs`` (``id, part, text``); texts shorter than ``window`` have none.
 
     ``first`` and ``last`` are word positions.  They differ where an anchor
     comes again within ``window`` words, so that text which says the same over
@@ -58,8 +58,8 @@ def anchors(docs: DataFrame, window: int = WINDOW_WORDS, block: int = BLOCK_WORD
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            ids = batch["id"].to_numpy()
-            found: list[list[np.ndarray]] = [[np.zeros(0, kind)] for kind in (np.int64, np.int64, np.int32, np.int32, bool)]
+            ids, parts = batch["id"].to_numpy(), batch["part"].to_numpy()
+            found: list[list[np.ndarray]] = [[np.zeros(0, kind)] for kind in (np.int64, np.int64, np.int64, np.int32, np.int32, bool)]
             for i, words in _each_text(batch):
                 if len(words) < window:
                     continue
@@ -77,19 +77,19 @@ def anchors(docs: DataFrame, window: int = WINDOW_WORDS, block: int = BLOCK_WORD
                 new = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (np.diff(positions) > window)]))
                 last = np.concatenate([new[1:], [len(positions)]]) - 1
                 for column, values in zip(found, (
-                        own[new].astype(np.int64), np.full(len(new), ids[i]), positions[new].astype(np.int32),
+                        own[new].astype(np.int64), np.full(len(new), ids[i]), np.full(len(new), parts[i]), positions[new].astype(np.int32),
                         positions[last].astype(np.int32), np.logical_or.reduceat(positions % block == 0, new))):
                     column.append(values)
-            yield _batch(found, ["anchor", "id", "first", "last", "reference"])
+            yield _batch(found, ["anchor", "id", "part", "first", "last", "reference"])
 
-    return docs.mapInArrow(find, "anchor long, id long, first int, last int, reference boolean")
+    return docs.mapInArrow(find, "anchor long, id long, part long, first int, last int, reference boolean")
 
 
 def _windows(docs: DataFrame, window: int, block: int) -> DataFrame:
-    """``passage, id, crc, start``: the windows of ``docs`` (``id, crc, text, firsts, lasts``) that hold a block from a first to its last position."""
+    """``passage, id, hash, start``: the windows of ``docs`` (``id, hash, text, firsts, lasts``) that hold a block from a first to its last position."""
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            ids, crcs = batch["id"].to_numpy(), batch["crc"].to_numpy()
+            ids, text_hashes = batch["id"].to_numpy(), batch["hash"].to_numpy()
             found: list[list[np.ndarray]] = [[np.zeros(0, kind)] for kind in (np.int64, np.int64, np.int64, np.int32)]
             for i, words in _each_text(batch):
                 firsts, lasts = (np.array(batch[c][i].as_py()) for c in ("firsts", "lasts"))
@@ -98,30 +98,41 @@ def _windows(docs: DataFrame, window: int, block: int) -> DataFrame:
                 np.add.at(near, np.clip(lasts + 1, 0, len(near) - 1), -1)
                 starts = np.flatnonzero(np.cumsum(near)[:-1])
                 for column, values in zip(found, (run_hashes(words, starts, starts + window).astype(np.int64), np.full(len(starts), ids[i]),
-                                                  np.full(len(starts), crcs[i]), starts.astype(np.int32))):
+                                                  np.full(len(starts), text_hashes[i]), starts.astype(np.int32))):
                     column.append(values)
-            yield _batch(found, ["passage", "id", "crc", "start"])
+            yield _batch(found, ["passage", "id", "hash", "start"])
 
-    return docs.mapInArrow(hash_windows, "passage long, id long, crc long, start int")
+    return docs.mapInArrow(hash_windows, "passage long, id long, hash long, start int")
+
+
+def _later(rows: DataFrame, key: str, wanted: Column) -> DataFrame:
+    """``rows`` (``key, id``) whose ``key`` several ids have and that meet ``wanted``, with the smallest id as ``least``.
+
+    A key's ids are summed up in each task before they move, and only keys
+    that several have come back, so a very frequent key fills no task.
+    """
+    several = rows.groupBy(key).agg(F.min("id").alias("least"), F.max("id").alias("most"), F.max(wanted).alias("wanted"))
+    return rows.join(several.where("least < most and wanted").select(key, "least"), key)
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, block: int = BLOCK_WORDS) -> DataFrame:
-    """``id, crc, starts``: where each document has a window of words that a smaller ``doc_id`` has too.
+    """``id, hash, starts``: where each document has a window of words that a smaller ``doc_id`` has too.
 
-    ``id`` is the ``doc_id``, or the largest number for null; with ``crc``, the
-    text's checksum, it names a document.  Documents without repeats have no
+    ``id`` is the ``doc_id``, or the largest number for null; with ``hash``,
+    that of the text, it names a document.  Documents without repeats have no
     row, and rows with one ``doc_id`` do not repeat each other.
     """
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"), F.crc32("text").alias("crc"),
-                        F.col("text").cast("string").alias("text"))
-    same = Window.partitionBy("anchor")
-    shared = (anchors(texts.select("id", "text"), window, block)
-              .withColumn("several", (F.min("id").over(same) < F.max("id").over(same)) & F.max("reference").over(same)).where("several"))
-    hits = stored(shared.groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("anchors")), "anchors")
-    near = _windows(texts.join(near_data(hits, F.size("anchors") * 8 + 16), "id").select(
-        "id", "crc", "text", F.col("anchors.first").alias("firsts"), F.col("anchors.last").alias("lasts")), window, block)
-    repeats = near.withColumn("least", F.min("id").over(Window.partitionBy("passage"))).where("least < id")
-    return stored(repeats.groupBy("id", "crc").agg(F.collect_set("start").alias("starts")), "repeats")
+    text_hash = F.xxhash64(F.col("text").cast("string"))
+    # Rows without a doc_id would all be one document, but for ``part``.
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"), text_hash.alias("hash"),
+                        F.when(F.col("doc_id").isNull(), text_hash).otherwise(0).alias("part"), F.col("text").cast("string").alias("text"))
+    shared = _later(stored(anchors(texts.select("id", "part", "text"), window, block), "anchors"), "anchor", F.col("reference"))
+    hits = stored(shared.groupBy("id", "part").agg(F.collect_set(F.struct("first", "last")).alias("anchors")), "hits")
+    key = F.xxhash64("id", "part")
+    near = _windows(split_by(texts, key, hits, key)[0].join(hits, ["id", "part"]).select(
+        "id", "hash", "text", F.col("anchors.first").alias("firsts"), F.col("anchors.last").alias("lasts")), window, block)
+    repeats = _later(stored(near, "windows"), "passage", F.lit(True)).where("least < id")
+    return stored(repeats.groupBy("id", "hash").agg(F.collect_set("start").alias("starts")), "repeats")
 
 
 def without_windows(text: Column, starts: Column, window: int = WINDOW_WORDS) -> Column:
@@ -143,12 +154,20 @@ def without_windows(text: Column, starts: Column, window: int = WINDOW_WORDS) ->
     return cut(text, starts)
 
 
+def _with_repeats(docs: DataFrame, window: int, block: int) -> tuple[DataFrame, DataFrame]:
+    """``docs`` in two parts, both with ``__starts``: rows that may have repeated windows, and rows that have none."""
+    repeats = repeated_windows(docs, window, block).select(F.col("id").alias("__id"), F.col("hash").alias("__hash"), F.col("starts").alias("__starts"))
+    keyed = docs.withColumns({"__own": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)), "__text": F.xxhash64(F.col("text").cast("string"))})
+    some, none = split_by(keyed, F.xxhash64("__own", "__text"), repeats, F.xxhash64("__id", "__hash"))
+    same = (F.col("__own") == F.col("__id")) & (F.col("__text") == F.col("__hash"))
+    columns = [*docs.columns, "__starts"]
+    return some.join(repeats, same, "left").select(*columns), none.withColumn("__starts", F.lit(None).cast("array<int>")).select(*columns)
+
+
 def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, block: int = BLOCK_WORDS) -> DataFrame:
     """``docs`` with a struct ``unrepeated`` of ``n_words, n_removed, kept``: its words but those in repeated windows."""
-    repeats = repeated_windows(docs, window, block).select(F.col("id").alias("__id"), F.col("crc").alias("__crc"), F.col("starts").alias("__starts"))
-    same = (F.coalesce(docs["doc_id"].cast("long"), F.lit(LAST_ID)) == F.col("__id")) & (F.crc32(docs["text"]) == F.col("__crc"))
-    return (docs.join(near_data(repeats, F.size("__starts") * 4 + 24), same, "left")
-            .withColumn("unrepeated", without_windows(F.col("text"), F.col("__starts"), window)).drop("__id", "__crc", "__starts"))
+    some, none = _with_repeats(docs, window, block)
+    return some.unionByName(none).withColumn("unrepeated", without_windows(F.col("text"), F.col("__starts"), window)).drop("__starts")
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
@@ -158,13 +177,14 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     with one space between them, and rows that lose all words go.  ``n_chars``,
     if there, is counted anew.
     """
-    found = without_repeats(docs)
-    changed = F.col("unrepeated.n_removed") > 0
-    cut = found.where(~changed | (F.col("unrepeated.kept") != "")).withColumn(
-        "text", F.when(changed, F.col("unrepeated.kept")).otherwise(F.col("text")))
+    some, none = _with_repeats(docs, WINDOW_WORDS, BLOCK_WORDS)
+    found = some.withColumn("__found", without_windows(F.col("text"), F.col("__starts"), WINDOW_WORDS))
+    changed = F.col("__found.n_removed") > 0
+    cut = found.where(~changed | (F.col("__found.kept") != "")).withColumn(
+        "text", F.when(changed, F.col("__found.kept")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(changed, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns)
+    return cut.select(*docs.columns).unionByName(none.select(*docs.columns))
 
 
 def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -1,19 +1,20 @@
-"""Joins that send small tables to the data instead of moving the data."""
+"""Joins of whole texts with tables that concern only some of them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A table of up to so many bytes is copied to every executor.
-MOST_BYTES = 64 << 20
+#: Hashes are compared by this many places first, so what is copied to every executor never has more rows.
+PLACES = 1 << 20
 
 
-def near_data(table: DataFrame, row_bytes: Column | int, most: int = MOST_BYTES) -> DataFrame:
-    """``table`` marked for broadcast if its rows, of ``row_bytes`` each, take at most ``most`` bytes.
+def split_by(docs: DataFrame, key: Column, table: DataFrame, table_key: Column) -> tuple[DataFrame, DataFrame]:
+    """``docs`` in two parts: rows whose ``key`` may be a ``table_key``, and rows whose ``key`` is none for sure.
 
-    A larger table stays as it is and joins by a shuffle.  ``table`` should be
-    stored, as its size is summed first.
+    Both keys are hashes.  Only the first part has to move for a join with
+    ``table``.  The larger the table, the more rows of ``docs`` are in it.
     """
-    size = table.agg(F.sum(row_bytes if isinstance(row_bytes, Column) else F.lit(row_bytes))).first()[0] or 0
-    return F.broadcast(table) if size <= most else table
+    places = F.broadcast(table.select(F.pmod(table_key, F.lit(PLACES)).alias("__place")).distinct())
+    placed = docs.withColumn("__place", F.pmod(key, F.lit(PLACES)))
+    return tuple(placed.join(places, "__place", how).drop("__place") for how in ("left_semi", "left_anti"))
