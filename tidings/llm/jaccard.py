@@ -26,18 +26,17 @@ made in blocks of bounded size, whatever the size of the group.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm.numbering import number_rows
 from tidings.llm.shared import split_by
-from tidings.llm.stored import stored
+from tidings.llm.stored import discard, stored
 from tidings.llm.wordhash import hashed_words, mixed, run_hashes, slices
 from tidings.operators.graph import connected_components
 from tidings.sources.tables import read_table
@@ -166,7 +165,7 @@ def _first_partners(sketches: DataFrame) -> DataFrame:
             .mapInArrow(pair, "band int, first long, set_id long").distinct())
 
 
-def _differences(left: pd.Series, right: pd.Series) -> np.ndarray:
+def _differences(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """In how many bits each sketch of ``left`` differs from each of ``right``."""
     left, right = (np.stack(bits).view(np.uint8) for bits in (left, right))
     apart = np.zeros((len(left), len(right)), np.float32)
@@ -176,7 +175,7 @@ def _differences(left: pd.Series, right: pd.Series) -> np.ndarray:
     return apart
 
 
-def _intersections(left: pd.Series, right: pd.Series) -> np.ndarray:
+def _intersections(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """How many n-grams each set of ``left`` has in common with each of ``right``."""
     sets = [*left, *right]
     values, code = np.unique(np.concatenate(sets), return_inverse=True)
@@ -191,11 +190,13 @@ def _intersections(left: pd.Series, right: pd.Series) -> np.ndarray:
     return both
 
 
-def _joining(left: pd.DataFrame, right: pd.DataFrame, near: np.ndarray) -> pd.DataFrame:
-    """Pairs ``a, b`` of near sets, as few as join all labels that near sets join (``a < b``)."""
-    labels, at = np.unique(np.concatenate([left["label"], right["label"]]), return_inverse=True)
-    i, j = np.nonzero(near & (at[:len(left), None] != at[None, len(left):]))
-    pair = np.full((len(labels), len(labels)), -1)  # one pair of sets for each pair of labels
+def _joining(left: np.ndarray, right: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of ``left`` and of ``right`` (labels) that are near, as few as join all labels that near rows join."""
+    i, j = np.nonzero(near & (left[:, None] != right[None, :]))
+    if not len(i):
+        return i, j
+    labels, at = np.unique(np.concatenate([left, right]), return_inverse=True)
+    pair = np.full((len(labels), len(labels)), -1)  # one pair of rows for each pair of labels
     pair[at[i], at[len(left) + j]] = pair[at[len(left) + j], at[i]] = i * len(right) + j
     found, open_ = [], np.ones(len(labels), bool)
     for root in np.unique(at[i]):
@@ -208,9 +209,47 @@ def _joining(left: pd.DataFrame, right: pd.DataFrame, near: np.ndarray) -> pd.Da
             found.append(joins[(joins[:, reached] >= 0).argmax(axis=0), np.flatnonzero(reached)])
             frontier = rest[reached]
             open_[frontier] = False
-    chosen = np.concatenate(found) if found else np.zeros(0, int)
-    ours, theirs = left["set_id"].to_numpy()[chosen // max(1, len(right))], right["set_id"].to_numpy()[chosen % max(1, len(right))]
-    return pd.DataFrame({"a": np.minimum(ours, theirs), "b": np.maximum(ours, theirs)})
+    return np.divmod(np.concatenate(found), len(right))
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """The rows of each ``block``, which follow one another but may begin in one batch and end in another."""
+    held = None
+    for batch in batches:
+        if batch.num_rows:
+            rows = pa.Table.from_batches([held, batch] if held else [batch]).combine_chunks().to_batches()[0]
+            block = rows["block"].to_numpy()
+            bounds = [0, *(np.flatnonzero(block[1:] != block[:-1]) + 1), len(block)]
+            *whole, held = (rows.slice(start, end - start) for start, end in zip(bounds[:-1], bounds[1:]))
+            yield whole
+    if held:
+        yield [held]
+
+
+def _joined_in_blocks(blocks: DataFrame, group: list[str], values: str,
+                      near: Callable[[list[np.ndarray], list[np.ndarray], np.ndarray], np.ndarray]) -> DataFrame:
+    """``a, b`` (``a < b``): pairs of sets that join what ``near`` joins in any of ``blocks``.
+
+    ``near`` gets the ``values`` of the sets on the left and on the right,
+    and the sums of their sizes.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in _whole_blocks(batches):
+            found = [np.zeros((2, 0), np.int64)]
+            for rows in whole:
+                on_left = rows["left"].to_numpy(zero_copy_only=False)
+                ids, labels, sizes = (rows[c].to_numpy() for c in ("set_id", "label", "size"))
+                flat, bounds = rows[values].values.to_numpy(), rows[values].offsets.to_numpy()
+                sets = [flat[start:end] for start, end in zip(bounds[:-1], bounds[1:])]
+                left, right = np.flatnonzero(on_left), np.flatnonzero(~on_left)
+                i, j = _joining(labels[left], labels[right], near(
+                    [sets[k] for k in left], [sets[k] for k in right], sizes[left][:, None] + sizes[right][None, :]))
+                found.append(np.sort([ids[left][i], ids[right][j]], axis=0))
+            pairs = np.concatenate(found, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+
+    return (blocks.select(F.xxhash64(*group, "part", "other").alias("block"), "left", "set_id", "label", "size", values)
+            .repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long"))
 
 
 def _blocks(members: DataFrame, group: list[str], size: Column) -> DataFrame:
@@ -244,16 +283,14 @@ def _near_pairs(sketches: DataFrame, percent: int) -> DataFrame:
     stars = stored(partners.join(bits, ["set_id", "band"]).join(firsts, family).select(
         *family, "set_id", "size", (flipped * (100 + percent) > (F.col("size") + F.col("__size")) * (100 - percent)).alias("open")), "stars")
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        left, right = rows[rows["left"]], rows[~rows["left"]]
-        total = left["size"].to_numpy()[:, None] + right["size"].to_numpy()[None, :]
-        return _joining(left, right, _differences(left["bits"], right["bits"]) * (100 + percent) <= total * (100 - percent))
-
-    members = (stars.join(stars.where("open").select(*family).distinct(), family, "left_semi")
-               .withColumn("label", F.when(F.col("open"), F.col("set_id")).otherwise(F.col("first"))))
-    others = (_blocks(members, family, F.col("size") * (BITS_PER_DIFFERENCE / 8)).join(bits, ["set_id", "band"])
-              .groupBy(*family, "part", "other").applyInPandas(compare, "a long, b long"))
-    return stored(stars.where("not open").select(F.col("first").alias("a"), F.col("set_id").alias("b")).unionByName(others).distinct(), "near")
+    several = stars.groupBy(*family).agg(F.count(F.lit(1)).alias("sets"), F.max("open").alias("open")).where("open and sets > 1")
+    members = stars.join(several, family, "left_semi").withColumn("label", F.when(F.col("open"), F.col("set_id")).otherwise(F.col("first")))
+    blocks = _blocks(members, family, F.col("size") * (BITS_PER_DIFFERENCE / 8)).join(bits, ["set_id", "band"])
+    others = _joined_in_blocks(blocks, family, "bits", lambda left, right, total: (
+        _differences(left, right) * (100 + percent) <= total * (100 - percent)))
+    near = stored(stars.where("not open").select(F.col("first").alias("a"), F.col("set_id").alias("b")).unionByName(others).distinct(), "near")
+    discard(partners, bits, stars)
+    return near
 
 
 def _with_grams(docs: DataFrame, texts: DataFrame, words: int, uses: DataFrame) -> DataFrame:
@@ -335,14 +372,12 @@ def _groups(near: DataFrame, docs: DataFrame, texts: DataFrame, words: int, perc
                .agg(F.max_by("label", F.struct("count", "label")).alias("__largest")))
     members = around.join(largest, "cluster").withColumn("open", F.col("label") != F.col("__largest")).drop("__largest", "text_hash")
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        left, right = rows[rows["left"]], rows[~rows["left"]]
-        both = _intersections(left["grams"], right["grams"])
-        union = left["grams"].map(len).to_numpy()[:, None] + right["grams"].map(len).to_numpy()[None, :] - both
-        return _joining(left, right, 100 * both >= percent * union)
+    def similar(left: list[np.ndarray], right: list[np.ndarray], total: np.ndarray) -> np.ndarray:
+        both = _intersections(left, right)
+        return 100 * both >= percent * (total - both)
 
-    more = (_with_grams(docs, texts, words, _blocks(members, ["cluster"], F.col("size") * 8))
-            .groupBy("cluster", "part", "other").applyInPandas(compare, "a long, b long"))
+    blocks = _with_grams(docs, texts, words, _blocks(members, ["cluster"], F.col("size") * 8)).withColumn("size", F.size("grams"))
+    more = _joined_in_blocks(blocks, ["cluster"], "grams", similar)
     return stored(_components(stored(links.unionByName(more), "all-links"), "group"), "all-groups")
 
 
@@ -358,8 +393,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     if percent * BAND_GROWTH < 100:
         raise ValueError(f"similarities below {100 / BAND_GROWTH:g} % are not supported")
     sketches = stored(sketched(docs, words, percent), "sketches")
-    documents = sketches.where("own").select("doc_id", "text_hash", "size", "set_id")
+    documents = stored(sketches.where("own").select("doc_id", "text_hash", "size", "set_id"), "sets")
     near = _near_pairs(sketches, percent)
+    discard(sketches)
     # One text for each set that is near another.
     sets = near.select(F.col("a").alias("set_id")).union(near.select("b")).distinct()
     texts = stored(documents.join(sets, "set_id").groupBy("set_id").agg(F.min("text_hash").alias("text_hash"), F.min("size").alias("size")), "texts")

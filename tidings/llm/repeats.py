@@ -18,11 +18,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidings.llm.shared import split_by
-from tidings.llm.stored import stored
+from tidings.llm.stored import discard, stored
 from tidings.llm.wordhash import hashed_words, run_hashes, slices
 from tidings.sources.tables import read_table
 
@@ -30,6 +30,9 @@ WINDOW_WORDS = 50
 BLOCK_WORDS = 8
 #: A null doc_id counts as later than all others.
 LAST_ID = (1 << 63) - 1
+#: Keys counted as frequent, found from one row in ``DRAWN``.
+FREQUENT_KEYS = 1000
+DRAWN = 64
 
 
 def _each_text(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
@@ -108,11 +111,19 @@ def _windows(docs: DataFrame, window: int, block: int) -> DataFrame:
 def _later(rows: DataFrame, key: str, wanted: Column) -> DataFrame:
     """``rows`` (``key, id``) whose ``key`` several ids have and that meet ``wanted``, with the smallest id as ``least``.
 
-    A key's ids are summed up in each task before they move, and only keys
-    that several have come back, so a very frequent key fills no task.
+    Rows of the most frequent keys stay where they are: their ids are summed
+    up in each task, and the few sums come back to them.  ``rows`` is read
+    several times; store it.
     """
-    several = rows.groupBy(key).agg(F.min("id").alias("least"), F.max("id").alias("most"), F.max(wanted).alias("wanted"))
-    return rows.join(several.where("least < most and wanted").select(key, "least"), key)
+    drawn = rows.where(F.pmod(F.xxhash64(key, "id"), F.lit(DRAWN)) == 0).groupBy(key).count()
+    frequent = F.broadcast(stored(drawn.orderBy(F.desc("count"), key).limit(FREQUENT_KEYS).select(key), "frequent"))
+    sums = [F.min("id").alias("least"), F.max("id").alias("most"), F.max(wanted).alias("wanted")]
+    often = rows.join(frequent, key, "left_semi")
+    often = often.join(F.broadcast(often.groupBy(key).agg(*sums)), key)
+    same = Window.partitionBy(key)
+    others = rows.join(frequent, key, "left_anti").select(
+        "*", F.min("id").over(same).alias("least"), F.max("id").over(same).alias("most"), F.max(wanted).over(same).alias("wanted"))
+    return often.unionByName(others).where("least < most and wanted").drop("most", "wanted")
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, block: int = BLOCK_WORDS) -> DataFrame:
@@ -126,13 +137,17 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, block: int = B
     # Rows without a doc_id would all be one document, but for ``part``.
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"), text_hash.alias("hash"),
                         F.when(F.col("doc_id").isNull(), text_hash).otherwise(0).alias("part"), F.col("text").cast("string").alias("text"))
-    shared = _later(stored(anchors(texts.select("id", "part", "text"), window, block), "anchors"), "anchor", F.col("reference"))
-    hits = stored(shared.groupBy("id", "part").agg(F.collect_set(F.struct("first", "last")).alias("anchors")), "hits")
+    found = stored(anchors(texts.select("id", "part", "text"), window, block), "anchors")
+    hits = stored(_later(found, "anchor", F.col("reference")).groupBy("id", "part").agg(
+        F.collect_set(F.struct("first", "last")).alias("anchors")), "hits")
+    discard(found)
     key = F.xxhash64("id", "part")
-    near = _windows(split_by(texts, key, hits, key)[0].join(hits, ["id", "part"]).select(
-        "id", "hash", "text", F.col("anchors.first").alias("firsts"), F.col("anchors.last").alias("lasts")), window, block)
-    repeats = _later(stored(near, "windows"), "passage", F.lit(True)).where("least < id")
-    return stored(repeats.groupBy("id", "hash").agg(F.collect_set("start").alias("starts")), "repeats")
+    near = stored(_windows(split_by(texts, key, hits, key)[0].join(hits, ["id", "part"]).select(
+        "id", "hash", "text", F.col("anchors.first").alias("firsts"), F.col("anchors.last").alias("lasts")), window, block), "windows")
+    repeats = stored(_later(near, "passage", F.lit(True)).where("least < id").groupBy("id", "hash").agg(
+        F.collect_set("start").alias("starts")), "repeats")
+    discard(hits, near)
+    return repeats
 
 
 def without_windows(text: Column, starts: Column, window: int = WINDOW_WORDS) -> Column:
