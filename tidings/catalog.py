@@ -21,6 +21,7 @@ from tidings.plans import (
     listings,
     models,
     partitioning,
+    patterns,
     relations,
     upserts,
 )
@@ -98,4 +99,13 @@ QUERIES = {
     "title_event_type_model": models.title_event_type_model,
     "title_type_holdout": models.title_type_holdout,
     "fuzzy_listing_match": listings.fuzzy_listing_match,
+    "misspelled_company_names": listings.misspelled_company_names,
+    "listing_periods": listings.listing_periods,
+    "event_bursts": patterns.event_bursts,
+    "event_type_sequences": patterns.event_type_sequences,
+    "distinct_subjects_by_span": estimates.distinct_subjects_by_span,
+    "listed_relation_path": relations.listed_relation_path,
+    "relation_sentiment": relations.relation_sentiment,
+    "landing_gap_days": landing.landing_gap_days,
+    "subject_id_merge_review": announcements.subject_id_merge_review,
 }

@@ -84,3 +84,55 @@ def nearest_sources(nodes: DataFrame, edges: DataFrame, sources: DataFrame, max_
         reached = reached.unionByName(fresh).checkpoint()
         frontier = fresh
     return reached
+
+
+def nearest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
+    """``node, source, hops, path, weights`` for every node that ``links`` (``src, dst, weight``) join to a source node.
+
+    ``links`` count in both directions.  The path leads from the node over the
+    fewest links to its nearest source, the smallest of several.  Of several
+    such paths it is the one that is smaller where they first differ.
+    ``weights`` has the weight of each of its links.  Sources have no row.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")).checkpoint()
+    frontier = sources.select("node", F.col("node").alias("source"), F.array("node").alias("path"),
+                              F.array().cast("array<bigint>").alias("weights")).distinct().checkpoint()
+    reached, found = frontier.select("node"), frontier.where("false")
+    while not frontier.isEmpty():
+        steps = frontier.join(both, frontier["node"] == both["src"]).select(
+            F.col("dst").alias("_to"), F.struct("source", F.col("node").alias("via")).alias("_order"), "source", "path", "weights", "weight")
+        frontier = (steps.join(reached, steps["_to"] == reached["node"], "left_anti").groupBy("_to")
+                    .agg(F.min_by(F.struct("source", "path", "weights", "weight"), "_order").alias("best"))
+                    .select(F.col("_to").alias("node"), "best.source", F.concat(F.array("_to"), "best.path").alias("path"),
+                            F.concat(F.array("best.weight"), "best.weights").alias("weights"))).checkpoint()
+        reached, found = reached.unionByName(frontier.select("node")), found.unionByName(frontier)
+    return found.select("node", "source", F.size("weights").alias("hops"), "path", "weights")
+
+
+def spread_scores(own: DataFrame, links: DataFrame, damping: float = 0.5, tolerance: float = 1e-10) -> DataFrame:
+    """``node, own, score``: each node's ``own`` value mixed with the scores around it.
+
+    ``score`` is ``1 - damping`` times ``own`` plus ``damping`` times the mean
+    score of linked nodes, weighted by ``links`` (``src, dst, weight``, both
+    directions).  A node without links keeps its own value.  Scores are
+    computed again from each other until they are within ``tolerance`` of the
+    only solution, which each round brings nearer by ``damping`` at least.
+    """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
+    ensure_checkpoint_dir(own.sparkSession)
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
+    totals = both.groupBy("src").agg(F.sum("weight").alias("_total"))
+    shares = both.join(totals, "src").select("src", "dst", (F.col("weight") / F.col("_total")).alias("_share")).checkpoint()
+    scores = own.select("node", "own", F.col("own").alias("score"), F.col("own").alias("_last")).checkpoint()
+    while True:
+        for _ in range(4):  # rounds between two looks at what has changed
+            around = (shares.join(scores.select(F.col("node").alias("dst"), "score"), "dst")
+                      .groupBy(F.col("src").alias("node")).agg(F.sum(F.col("_share") * F.col("score")).alias("_around")))
+            scores = scores.join(around, "node", "left").select("node", "own", F.coalesce(
+                (1 - damping) * F.col("own") + damping * F.col("_around"), F.col("own")).alias("score"), F.col("score").alias("_last"))
+        scores = scores.checkpoint()
+        change = scores.agg(F.max(F.abs(F.col("score") - F.col("_last")))).first()[0] or 0.0
+        if change * damping / (1 - damping) <= tolerance:
+            return scores.select("node", "own", "score")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidings.functions.text import norm_company_name, url_host
 from tidings.operators.ranking import first_by_struct
 from tidings.plans.extract import ANNOUNCEMENT_COLUMNS, EVENT_COLUMNS
+from tidings.plans.landing import archived_events
 from tidings.sources.tables import read_table
 
 
@@ -147,3 +148,25 @@ def repair_subject_ids(events: DataFrame) -> DataFrame:
 def subject_id_repair(spark: SparkSession, root: str) -> DataFrame:
     """Source events with missing company ids restored where the name allows only one."""
     return repair_subject_ids(read_table(spark, root, "announcement_events"))
+
+
+def merge_candidates(events: DataFrame) -> DataFrame:
+    """Pairs of company ids that share a name, once spaces and parentheses are made alike, but never a day.
+
+    Lines are reduced to one row per id and name, and per id, before ids meet.
+    """
+    seen = events.where("subject_id != ''").select(F.col("subject_id").alias("id"), norm_company_name("event_subject").alias("name"), "dt")
+    names = seen.where("name != ''").select("id", "name").distinct()
+    spans = seen.groupBy("id").agg(F.collect_set("dt").alias("days"))
+    pairs = (names.withColumnRenamed("id", "company_id").join(names.withColumnRenamed("id", "other_id"), "name").where("company_id < other_id")
+             .groupBy("company_id", "other_id").agg(F.array_sort(F.collect_list("name")).alias("names")))
+    for end in ("company", "other"):
+        pairs = pairs.join(spans.select(F.col("id").alias(f"{end}_id"), F.col("days").alias(f"_{end}")), f"{end}_id")
+    return pairs.where(~F.arrays_overlap("_company", "_other")).select(
+        "company_id", "other_id", "names", F.array_min("_company").alias("first_dt"), F.array_max("_company").alias("last_dt"),
+        F.array_min("_other").alias("other_first_dt"), F.array_max("_other").alias("other_last_dt"))
+
+
+def subject_id_merge_review(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of company ids in the archive that may be one company, for review."""
+    return merge_candidates(archived_events(spark, root))

@@ -3,13 +3,14 @@ subjects and stratified review samples."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidings.operators.graph import ensure_checkpoint_dir
 from tidings.operators.ranking import top_k_per_group
 from tidings.plans.extract import EVENT_COLUMNS
 from tidings.plans.landing import landed_all_days
-from tidings.sources.tables import read_table
+from tidings.sources.tables import read_table, work_dir
 
 
 def daily_distinct_subjects(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -73,3 +74,46 @@ def review_sample(events: DataFrame, k: int = 20, seed: int = 7, strata: str = "
 def event_review_sample(spark: SparkSession, root: str, k: int = 20, seed: int = 7) -> DataFrame:
     """A fixed-size random sample of source events per event type."""
     return review_sample(read_table(spark, root, "announcement_events"), k, seed)
+
+
+#: Bits that choose a sketch's register: 16 KB a day, and a standard error of 0.8 %.
+SKETCH_BITS = 14
+
+
+def store_day_sketches(events: DataFrame, path: str) -> DataFrame:
+    """Store a sketch of the companies of each day of ``events`` and return those of all days stored.
+
+    Days that ``events`` holds replace their sketches; others stay as they are.
+    """
+    (events.groupBy("dt").agg(F.hll_sketch_agg(F.when(F.col("subject_id") != "", F.col("subject_id")), F.lit(SKETCH_BITS)).alias("companies"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(path))
+    return events.sparkSession.read.schema("companies binary, dt string").parquet(path)
+
+
+def span_estimates(sketches: DataFrame) -> DataFrame:
+    """``from_dt, to_dt, subjects_est`` for every two days of ``sketches``, a day with itself included.
+
+    Sketches are united to spans of 1, 2, 4, ... days.  Two of these cover any
+    span, and days that both hold count once.
+    """
+    ensure_checkpoint_dir(sketches.sparkSession)
+    days = sketches.select("dt", F.row_number().over(Window.orderBy("dt")).alias("day"), "companies")
+    count, width, level, blocks = days.count(), 1, days.select("day", "companies"), None
+    while width <= max(count, 1):
+        own = level.withColumn("width", F.lit(width))
+        blocks = own if blocks is None else blocks.unionByName(own)
+        later = level.select((F.col("day") - width).alias("day"), F.col("companies").alias("_later"))
+        level = level.join(later, "day").select("day", F.hll_union("companies", "_later").alias("companies")).checkpoint()
+        width *= 2
+    first, last = days.select(F.col("day").alias("_from"), F.col("dt").alias("from_dt")), days.select(F.col("day").alias("_to"), F.col("dt").alias("to_dt"))
+    spans = first.join(last, F.col("_from") <= F.col("_to")).withColumn(
+        "width", F.pow(F.lit(2), F.floor(F.log2(F.col("_to") - F.col("_from") + 1))).cast("int"))
+    left = blocks.select("width", F.col("day").alias("_from"), F.col("companies").alias("_left"))
+    right = blocks.select("width", (F.col("day") + F.col("width") - 1).alias("_to"), F.col("companies").alias("_right"))
+    return spans.join(left, ["width", "_from"]).join(right, ["width", "_to"]).select(
+        "from_dt", "to_dt", F.hll_sketch_estimate(F.hll_union("_left", "_right")).cast("double").alias("subjects_est"))
+
+
+def distinct_subjects_by_span(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """How many different companies were in the news over each span of days, from one stored sketch a day."""
+    return span_estimates(store_day_sketches(landed_all_days(spark, root), out or work_dir(spark, "day-sketches")))

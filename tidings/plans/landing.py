@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.functions.calendar import day_key
+from tidings.functions.calendar import business_day, day_key
 from tidings.functions.text import NULL_TEXT
 from tidings.sources.landed import LANDING_COLUMNS, line_fields, parse_landed
 from tidings.sources.tables import latest_value, read_table, require_day
@@ -45,6 +45,11 @@ def landed_all_days(spark: SparkSession, root: str, keep_line: bool = False) ->
     return parse_landed(read_table(spark, root, "landed_lines"), keep=("dt",), keep_line=keep_line)
 
 
+def archived_events(spark: SparkSession, root: str) -> DataFrame:
+    """Every day of the archived landing parsed into typed landing columns."""
+    return parse_landed(read_table(spark, root, "archived_lines"), keep=("dt",))
+
+
 def _is_long_text(c):
     return c.rlike(r"\A-?[0-9]+\z") & c.try_cast("bigint").isNotNull()
 
@@ -106,3 +111,17 @@ def day_validation(lines: DataFrame) -> DataFrame:
 def landed_day_validation(spark: SparkSession, root: str) -> DataFrame:
     """Per landed day: malformed, repeated and incomplete line counts."""
     return day_validation(read_table(spark, root, "landed_lines"))
+
+
+def gap_days(landed: DataFrame, announcements: DataFrame) -> DataFrame:
+    """Business days within the landed ones that have qualifying announcements but nothing landed, with their number."""
+    span = landed.agg(F.min("dt").alias("_first"), F.max("dt").alias("_last"))
+    published = (announcements.where(F.col("news_type").isin(5, 6) & F.col("pubdate").isNotNull())
+                 .groupBy(business_day("pubdate").alias("dt")).agg(F.countDistinct("announcement_id").alias("announcements")))
+    return (published.join(F.broadcast(span), (F.col("dt") > F.col("_first")) & (F.col("dt") < F.col("_last")))
+            .join(landed.select("dt").distinct(), "dt", "left_anti").select("dt", "announcements"))
+
+
+def landing_gap_days(spark: SparkSession, root: str) -> DataFrame:
+    """Business days whose landing is missing from the archive although the source had announcements."""
+    return gap_days(read_table(spark, root, "archived_lines"), read_table(spark, root, "announcements"))

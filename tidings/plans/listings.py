@@ -10,13 +10,14 @@ broadcast it after a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidings.functions.labels import listing_type_resolve
+from tidings.functions.labels import UNFAVOURABLE, event_polarity, listing_type_resolve
 from tidings.functions.text import fold_company_name, norm_company_name
 from tidings.operators.joins import broadcast_if_small
-from tidings.plans.landing import landed_all_days, scan_day
+from tidings.operators.spelling import near_texts
+from tidings.plans.landing import archived_events, landed_all_days, scan_day
 from tidings.sources.tables import latest_value, read_table
 
 MARKET_TABLES = {"a": "listed_a", "h": "listed_h"}
@@ -185,3 +186,59 @@ def fuzzy_listing_match(spark: SparkSession, root: str) -> DataFrame:
     exact or after folding width, spaces and case, and the listing type it
     gives the digest."""
     return fuzzy_matches(landed_all_days(spark, root), directory(spark, root))
+
+
+def misspelled_names(events: DataFrame, dir_df: DataFrame, max_distance: int = 2) -> DataFrame:
+    """Event company names that miss the directory by 1 to ``max_distance`` characters, with the nearest listed names.
+
+    Names are compared without outer spaces and with full-width parentheses.
+    A name that is listed in this form is not misspelled.
+    """
+    written = (events.groupBy("event_subject").agg(F.count(F.lit(1)).alias("events"))
+               .withColumn("text", norm_company_name("event_subject")).where("text != ''"))
+    listed = dir_df.select("company_name", norm_company_name("company_name").alias("other")).where("other != ''")
+    unlisted = written.join(listed, written["text"] == listed["other"], "left_anti")
+    near = near_texts(unlisted.select("text"), listed.select(F.col("other").alias("text")), max_distance)
+    nearest = (near.join(listed, "other").groupBy("text", "distance").agg(F.array_sort(F.collect_list("company_name")).alias("matched_names"))
+               .groupBy("text").agg(F.min_by(F.struct("distance", "matched_names"), "distance").alias("best")))
+    return unlisted.join(nearest, "text").select(
+        "event_subject", F.col("best.distance").cast("int").alias("distance"), "best.matched_names", "events")
+
+
+def misspelled_company_names(spark: SparkSession, root: str, max_distance: int = 2) -> DataFrame:
+    """Company names of archived events that miss the listing directory by a few characters."""
+    return misspelled_names(archived_events(spark, root), directory(spark, root), max_distance)
+
+
+def periods(listings: DataFrame) -> DataFrame:
+    """``market, company_name, valid_from, valid_to`` for each run of successive snapshots of a market that hold a name.
+
+    ``valid_to`` is the first snapshot without the name, null while it is listed.
+    """
+    days = (listings.select("market", "dt").distinct()
+            .withColumn("_nth", F.row_number().over(Window.partitionBy("market").orderBy("dt")))
+            .withColumn("_next", F.lead("dt").over(Window.partitionBy("market").orderBy("dt"))))
+    held = listings.where(F.col("company_name").isNotNull()).select("market", "company_name", "dt").distinct().join(F.broadcast(days), ["market", "dt"])
+    nth_held = F.row_number().over(Window.partitionBy("market", "company_name").orderBy("dt"))
+    return (held.withColumn("_run", F.col("_nth") - nth_held).groupBy("market", "company_name", "_run")
+            .agg(F.min("dt").alias("valid_from"), F.max_by("_next", "dt").alias("valid_to")).drop("_run"))
+
+
+def period_events(listed: DataFrame, events: DataFrame) -> DataFrame:
+    """``listed`` periods with the events about the company within them, all and unfavourable ones.
+
+    Events are counted per company and day before they meet the periods, so a
+    company has no more rows to join than there are days.
+    """
+    daily = events.where(F.col("event_subject").isNotNull()).groupBy("event_subject", "dt").agg(
+        F.count(F.lit(1)).alias("_events"), F.count_if(event_polarity("event_type") == UNFAVOURABLE).alias("_unfavourable"))
+    inside = ((F.col("company_name") == F.col("event_subject")) & (F.col("dt") >= F.col("valid_from"))
+              & (F.col("valid_to").isNull() | (F.col("dt") < F.col("valid_to"))))
+    return listed.join(daily, inside, "left").groupBy("market", "company_name", "valid_from", "valid_to").agg(
+        F.coalesce(F.sum("_events"), F.lit(0)).alias("events"), F.coalesce(F.sum("_unfavourable"), F.lit(0)).alias("unfavourable"))
+
+
+def listing_periods(spark: SparkSession, root: str) -> DataFrame:
+    """When each company was listed in each market, with the archived events of that time."""
+    snapshots = tagged_union({tag: read_table(spark, root, name) for tag, name in MARKET_TABLES.items()})
+    return period_events(periods(snapshots), archived_events(spark, root))

@@ -6,11 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.operators.graph import connected_components, nearest_sources
+from tidings.functions.labels import FAVOURABLE, UNFAVOURABLE, event_polarity
+from tidings.operators.graph import connected_components, nearest_paths, nearest_sources, spread_scores
 from tidings.operators.joins import broadcast_if_small
 from tidings.plans.activity import negative_alerts
 from tidings.plans.announcements import pairs
-from tidings.plans.landing import landed_all_days
+from tidings.plans.landing import archived_events, landed_all_days
 from tidings.plans.listings import directory
 from tidings.sources.tables import read_table
 
@@ -84,3 +85,30 @@ def exposure(events: DataFrame, parsed: DataFrame) -> DataFrame:
 def counterparty_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Companies exposed each day to unfavourable events at companies they have dealings with."""
     return exposure(read_table(spark, root, "announcement_events"), landed_all_days(spark, root))
+
+
+def weighted_links(events: DataFrame) -> DataFrame:
+    """``src, dst, weight``: each two different companies that events name together, with the number of these events."""
+    return (relation_graph(events)[1].where("src != dst").groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+            .agg(F.count(F.lit(1)).alias("weight")))
+
+
+def listed_relation_path(spark: SparkSession, root: str) -> DataFrame:
+    """The companies through which each unlisted company is tied to its nearest listed one, however far that is."""
+    events = archived_events(spark, root)
+    return nearest_paths(weighted_links(events), listed_nodes(events, directory(spark, root))).select(
+        F.col("node").alias("company_id"), F.col("source").alias("listed_id"), "hops", "path", F.col("weights").alias("link_lines"))
+
+
+def sentiment(events: DataFrame, damping: float = 0.5) -> DataFrame:
+    """``company_id, own, score``: good less bad news as a share of a company's events, spread over its relations."""
+    news = event_polarity("event_type")
+    subjects = events.where(_present("subject_id")).groupBy(F.col("subject_id").alias("node")).agg(
+        ((F.count_if(news == FAVOURABLE) - F.count_if(news == UNFAVOURABLE)) / F.count(F.lit(1))).alias("own"))
+    own = relation_graph(events)[0].join(subjects, "node", "left").select("node", F.coalesce("own", F.lit(0.0)).alias("own"))
+    return spread_scores(own, weighted_links(events), damping).withColumnRenamed("node", "company_id")
+
+
+def relation_sentiment(spark: SparkSession, root: str, damping: float = 0.5) -> DataFrame:
+    """Each company scored by its own news and, fading with distance, by that of the companies it deals with."""
+    return sentiment(read_table(spark, root, "announcement_events"), damping)

@@ -16,6 +16,7 @@ TABLES = (
     "company_scores",
     "score_files",
     "article_lines",
+    "archived_lines",
 )
 
 
