@@ -194,9 +194,10 @@ def pack(pieces: DataFrame, identity: list[str], capacity: int = CAPACITY) -> Da
     costly to make.
     """
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    runs = pieces.sparkSession.createDataFrame(
-        plan(counts, capacity), "length long, first long, count long, each long, sequence long, place long").select(
-        F.col("length").alias("__length"), *[F.col(c).alias(f"__{c}") for c in ("first", "count", "each", "sequence", "place")])
+    # As an Arrow table the plan reaches Spark without passing through Python workers.
+    columns = ("__length", "__first", "__count", "__each", "__sequence", "__place")
+    runs = pieces.sparkSession.createDataFrame(pa.table(
+        {c: pa.array(v, pa.int64()) for c, v in zip(columns, list(zip(*plan(counts, capacity))) or [[]] * len(columns))}))
     numbered = number_rows(pieces, ["length"], identity, "__nth")
     nth = F.col("__nth") - F.col("__first")
     # The plan has a few rows for each possible length.
