@@ -34,7 +34,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm.numbering import number_rows
 from tidings.llm.shared import split_by
 from tidings.llm.stored import discard, stored
 from tidings.llm.wordhash import hashed_words, mixed, run_hashes, slices
@@ -242,6 +241,8 @@ def _joined_in_blocks(blocks: DataFrame, group: list[str], values: str,
                 flat, bounds = rows[values].values.to_numpy(), rows[values].offsets.to_numpy()
                 sets = [flat[start:end] for start, end in zip(bounds[:-1], bounds[1:])]
                 left, right = np.flatnonzero(on_left), np.flatnonzero(~on_left)
+                if not len(left) or not len(right):
+                    continue
                 i, j = _joining(labels[left], labels[right], near(
                     [sets[k] for k in left], [sets[k] for k in right], sizes[left][:, None] + sizes[right][None, :]))
                 found.append(np.sort([ids[left][i], ids[right][j]], axis=0))
@@ -256,17 +257,23 @@ def _blocks(members: DataFrame, group: list[str], size: Column) -> DataFrame:
     """``members`` (``group, set_id, label, open``) dealt to blocks where each open one meets all of its group.
 
     A block has the open sets of one part, marked ``left``, and all sets of
-    another.  Parts are bounded by sets and by ``size``, the bytes of each.
+    another.  A hash deals sets to so many parts that these have about
+    ``PART_SETS`` sets and ``PART_BYTES`` at most, by ``size``, the bytes of each.
     """
     step = F.greatest(size, F.lit(PART_BYTES // PART_SETS)).cast("long")
-    parts = [number_rows(rows, group, ["set_id"], "__at", step).withColumn("__part", F.floor(F.col("__at") / PART_BYTES)).drop("__at")
-             for rows in (members.where("open"), members)]
-    last = [part.groupBy(*group).agg(F.max("__part").alias("__last")) for part in parts]
-    dealt = [part.join(others, group).withColumn("__other", F.explode(F.sequence(F.lit(0).cast("long"), "__last")))
-             for part, others in zip(parts, reversed(last))]
-    columns = [*group, "set_id", "label"]
-    return (dealt[0].select(*columns, F.lit(True).alias("left"), F.col("__part").alias("part"), F.col("__other").alias("other"))
-            .unionByName(dealt[1].select(*columns, F.lit(False).alias("left"), F.col("__other").alias("part"), F.col("__part").alias("other"))))
+    parts = members.groupBy(*group).agg(
+        F.ceil(F.sum(step) / PART_BYTES).alias("__all"), F.ceil(F.sum(F.when(F.col("open"), step)) / PART_BYTES).alias("__open"),
+        F.count(F.lit(1)).alias("__sets")).where("__open > 0 and __sets > 1")
+    draw, first = F.xxhash64("set_id"), F.lit(0).cast("long")
+    own, among = F.pmod(draw, "__open"), F.pmod(draw, "__all")
+
+    def place(left: bool, part: Column, other: Column) -> Column:
+        return F.struct(F.lit(left).alias("left"), part.alias("part"), other.alias("other"))
+
+    on_left = F.transform(F.sequence(first, F.col("__all") - 1), lambda other: place(True, own, other))
+    on_right = F.transform(F.sequence(first, F.col("__open") - 1), lambda part: place(False, part, among))
+    places = F.when(F.col("open"), F.concat(on_left, on_right)).otherwise(on_right)
+    return members.join(parts, group).withColumn("__place", F.explode(places)).select(*members.columns, "__place.*").drop("open")
 
 
 def _near_pairs(sketches: DataFrame, percent: int) -> DataFrame:
@@ -281,11 +288,10 @@ def _near_pairs(sketches: DataFrame, percent: int) -> DataFrame:
     firsts = bits.select("band", F.col("set_id").alias("first"), F.col("size").alias("__size"), F.col("bits").alias("__bits"))
     flipped = F.aggregate(F.zip_with("bits", "__bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
     stars = stored(partners.join(bits, ["set_id", "band"]).join(firsts, family).select(
-        *family, "set_id", "size", (flipped * (100 + percent) > (F.col("size") + F.col("__size")) * (100 - percent)).alias("open")), "stars")
+        *family, "set_id", "size", "bits", (flipped * (100 + percent) > (F.col("size") + F.col("__size")) * (100 - percent)).alias("open")), "stars")
 
-    several = stars.groupBy(*family).agg(F.count(F.lit(1)).alias("sets"), F.max("open").alias("open")).where("open and sets > 1")
-    members = stars.join(several, family, "left_semi").withColumn("label", F.when(F.col("open"), F.col("set_id")).otherwise(F.col("first")))
-    blocks = _blocks(members, family, F.col("size") * (BITS_PER_DIFFERENCE / 8)).join(bits, ["set_id", "band"])
+    members = stars.withColumn("label", F.when(F.col("open"), F.col("set_id")).otherwise(F.col("first")))
+    blocks = _blocks(members, family, F.col("size") * (BITS_PER_DIFFERENCE / 8))
     others = _joined_in_blocks(blocks, family, "bits", lambda left, right, total: (
         _differences(left, right) * (100 + percent) <= total * (100 - percent)))
     near = stored(stars.where("not open").select(F.col("first").alias("a"), F.col("set_id").alias("b")).unionByName(others).distinct(), "near")
@@ -376,7 +382,7 @@ def _groups(near: DataFrame, docs: DataFrame, texts: DataFrame, words: int, perc
         both = _intersections(left, right)
         return 100 * both >= percent * (total - both)
 
-    blocks = _with_grams(docs, texts, words, _blocks(members, ["cluster"], F.col("size") * 8)).withColumn("size", F.size("grams"))
+    blocks = _with_grams(docs, texts, words, _blocks(members, ["cluster"], F.col("size") * 8))
     more = _joined_in_blocks(blocks, ["cluster"], "grams", similar)
     return stored(_components(stored(links.unionByName(more), "all-links"), "group"), "all-groups")
 
