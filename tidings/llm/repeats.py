@@ -108,8 +108,8 @@ def _windows(docs: DataFrame, window: int, block: int) -> DataFrame:
     return docs.mapInArrow(hash_windows, "passage long, id long, hash long, start int")
 
 
-def _later(rows: DataFrame, key: str, wanted: Column) -> DataFrame:
-    """``rows`` (``key, id``) whose ``key`` several ids have and that meet ``wanted``, with the smallest id as ``least``.
+def _shared(rows: DataFrame, key: str, wanted: Column) -> DataFrame:
+    """``rows`` (``key, id``) whose ``key`` several ids have and ``wanted`` holds for one row at least.
 
     Rows of the most frequent keys stay where they are: their ids are summed
     up in each task, and the few sums come back to them.  ``rows`` is read
@@ -123,7 +123,7 @@ def _later(rows: DataFrame, key: str, wanted: Column) -> DataFrame:
     same = Window.partitionBy(key)
     others = rows.join(frequent, key, "left_anti").select(
         "*", F.min("id").over(same).alias("least"), F.max("id").over(same).alias("most"), F.max(wanted).over(same).alias("wanted"))
-    return often.unionByName(others).where("least < most and wanted").drop("most", "wanted")
+    return often.unionByName(others).where("least < most and wanted").drop("least", "most", "wanted")
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, block: int = BLOCK_WORDS) -> DataFrame:
@@ -138,14 +138,14 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, block: int = B
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"), text_hash.alias("hash"),
                         F.when(F.col("doc_id").isNull(), text_hash).otherwise(0).alias("part"), F.col("text").cast("string").alias("text"))
     found = stored(anchors(texts.select("id", "part", "text"), window, block), "anchors")
-    hits = stored(_later(found, "anchor", F.col("reference")).groupBy("id", "part").agg(
+    hits = stored(_shared(found, "anchor", F.col("reference")).groupBy("id", "part").agg(
         F.collect_set(F.struct("first", "last")).alias("anchors")), "hits")
     discard(found)
     key = F.xxhash64("id", "part")
     near = stored(_windows(split_by(texts, key, hits, key)[0].join(hits, ["id", "part"]).select(
         "id", "hash", "text", F.col("anchors.first").alias("firsts"), F.col("anchors.last").alias("lasts")), window, block), "windows")
-    repeats = stored(_later(near, "passage", F.lit(True)).where("least < id").groupBy("id", "hash").agg(
-        F.collect_set("start").alias("starts")), "repeats")
+    repeats = stored(near.withColumn("least", F.min("id").over(Window.partitionBy("passage"))).where("least < id")
+                     .groupBy("id", "hash").agg(F.collect_set("start").alias("starts")), "repeats")
     discard(hits, near)
     return repeats
 
