@@ -46,6 +46,7 @@ QUERIES = {
     "event_digest": digest.event_digest,
     "digest_history": history.digest_history,
     "listing_type_drift": history.listing_type_drift,
+    "digest_day_changes": history.digest_day_changes,
     "report_delivery_log": history.report_delivery_log,
     "polarity_digest": digest.polarity_digest,
     "digest_backfill": digest.digest_backfill,

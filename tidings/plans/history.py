@@ -4,6 +4,7 @@ reports delivered for them."""
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -11,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.labels import listing_type_resolve
-from tidings.plans.daily_run import report_lines
-from tidings.plans.digest import DIGEST_COLUMNS, collapse_groups, digest_rows, report_rows
-from tidings.plans.exports import record_counts
+from tidings.plans.digest import DIGEST_COLUMNS, GROUP_KEYS, collapse_groups, digest_rows, report_rows
 from tidings.plans.listings import MARKET_TABLES, tagged_union
 from tidings.sources.csvfiles import write_single_csv
 from tidings.sources.landed import parse_landed
 from tidings.sources.partitions import create_day_table, register_partitions
 from tidings.sources.tables import read_table, work_dir
 
+#: Reports that are written at the same time.
+WRITERS = 8
+
 LOG_SCHEMA = "path STRING, records BIGINT, written_at TIMESTAMP, run_date STRING"
 
 
@@ -90,27 +92,66 @@ def listing_type_drift(spark: SparkSession, root: str) -> DataFrame:
     return type_drift(digest_history(spark, root), read_table(spark, root, "landed_lines"))
 
 
+def day_changes(digests: DataFrame, days: DataFrame) -> DataFrame:
+    """Groups whose digest rows differ between a day of ``days`` and the day before it.
+
+    Each digest row stands once for its own day and once as the past of the
+    next one, so that a group meets its past in one grouping, NULL keys
+    included.  ``id`` names a source line and is not compared.
+    """
+    by_day = Window.orderBy("dt")
+    follows = days.select("dt").distinct().select("dt", F.lag("dt").over(by_day).alias("_previous"),
+                                                  F.lead("dt").over(by_day).alias("_next"))
+    roles = F.array(F.struct(F.col("dt").alias("day"), F.col("_previous").alias("previous_dt"), F.lit(True).alias("now")),
+                    F.struct(F.col("_next").alias("day"), F.col("dt").alias("previous_dt"), F.lit(False).alias("now")))
+    compared = sorted(set(DIGEST_COLUMNS) - {"id", *GROUP_KEYS})
+    sides = (digests.join(follows, "dt").select(*GROUP_KEYS, F.struct(*compared).alias("row"), F.explode(roles).alias("role"))
+             .where("role.day is not null and role.previous_dt is not null"))
+    pairs = sides.groupBy(F.col("role.day").alias("dt"), "role.previous_dt", *GROUP_KEYS).agg(
+        F.max(F.when(F.col("role.now"), F.col("row"))).alias("now"),
+        F.max(F.when(~F.col("role.now"), F.col("row"))).alias("past"))
+    both = F.col("now").isNotNull() & F.col("past").isNotNull()
+    differing = F.array_compact(F.array(*[
+        F.when(both & ~F.col(f"now.{c}").eqNullSafe(F.col(f"past.{c}")), F.lit(c)) for c in compared]))
+    change = (F.when(F.col("past").isNull(), "appeared").when(F.col("now").isNull(), "vanished")
+              .when(F.size("changed_columns") > 0, "changed"))
+    none = F.array().cast("array<string>")
+    urls = [F.coalesce(f"{side}.related_news_url", none) for side in ("now", "past")]
+    return (pairs.withColumn("changed_columns", differing).withColumn("change", change).where("change is not null")
+            .select("dt", "previous_dt", *GROUP_KEYS, "change",
+                    F.when(F.col("now").isNull(), F.col("past.event_subject")).otherwise(F.col("now.event_subject"))
+                    .alias("event_subject"),
+                    "changed_columns", F.array_sort(F.array_except(*urls)).alias("new_urls")))
+
+
+def digest_day_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What appeared, vanished or changed in the digest since the landed day before."""
+    return day_changes(digest_history(spark, root), read_table(spark, root, "landed_lines"))
+
+
 def deliver_reports(lines: DataFrame, out: str) -> DataFrame:
     """Write one CSV report for each day of ``lines`` to ``out/reports/<day>`` and log them in ``out/log``.
 
     The log has one row per run date: path, record count and when the report
     was complete.  A day that is delivered again replaces its report and its
-    row; a report is logged only after it is written.
+    row; a report is logged only after it is written.  Records are counted as
+    rows, so a line break inside a field adds none.
     """
     spark = lines.sparkSession
     groups = collapse_groups(parse_landed(lines, keep=("dt",), keep_line=True), ("dt",))
     rows_at = work_dir(spark, "report-rows")
     report_rows(groups, ("dt",)).write.partitionBy("dt").parquet(rows_at)
-    written = []
-    for day in sorted(r[0] for r in lines.select("dt").distinct().collect()):
+    reports = spark.read.parquet(rows_at).groupBy(F.col("dt").cast("string")).count().collect()
+
+    def deliver(day: str, records: int) -> tuple:
         path = f"{out}/reports/{day}"
         write_single_csv(spark.read.parquet(f"{rows_at}/dt={day}"), path, mode="overwrite")
-        written.append((day, path, datetime.now(timezone.utc)))
+        return path, records, datetime.now(timezone.utc), day
+
+    with ThreadPoolExecutor(WRITERS) as writers:
+        written = list(writers.map(lambda report: deliver(*report), reports))
     if written:
-        counts = record_counts(report_lines(spark, [f"{path}/*.csv" for _, path, _ in written])).select(
-            F.regexp_extract("path", "/([^/]+)/[^/]+$", 1).alias("run_date"), "records")
-        log = spark.createDataFrame(written, "run_date STRING, path STRING, written_at TIMESTAMP").join(counts, "run_date")
-        (log.select("path", "records", "written_at", "run_date").write.mode("overwrite")
+        (spark.createDataFrame(written, LOG_SCHEMA).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(f"{out}/log"))
     try:
         log = spark.read.schema(LOG_SCHEMA).parquet(f"{out}/log")
