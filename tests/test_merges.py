@@ -123,6 +123,22 @@ def test_a_merge_stopped_anywhere_counts_once(spark, scratch, monkeypatch):
     assert {r["n"] for r in again.read().collect()} == {8}
 
 
+def test_rows_read_before_a_merge_stay_readable(spark, scratch):
+    table = KeyedTable(spark, os.path.join(scratch, "readable"), ["k"], "k STRING, n BIGINT", buckets=2)
+
+    def add(current, batch):
+        return current.unionByName(batch).groupBy("k").agg(F.sum("n").alias("n"))
+
+    batch = spark.createDataFrame([(str(k), 1) for k in range(10)], "k STRING, n BIGINT")
+    table.merge(batch, "one", add)
+    before = table.read()
+    assert table.merge_each([("one", batch), ("two", batch), ("two", batch), ("three", batch)], add) == ["two", "three"]
+    assert {r["n"] for r in before.collect()} == {1}
+    table.drop_replaced()
+    assert {r["n"] for r in table.read().collect()} == {3}
+    assert len([f for f in os.listdir(table.root) if f.startswith("version=")]) == 1
+
+
 def test_one_new_day_is_read_alone(spark, scratch):
     table = registry_table(spark, os.path.join(scratch, "registry-new-day"))
     lines = spark.createDataFrame([("x", "20240301"), ("y", "20240302")], "line STRING, dt STRING")

@@ -14,11 +14,11 @@ once however often it is merged.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 BUCKET = "bucket"
@@ -59,12 +59,13 @@ class KeyedTable:
     def _rows(self, merges: list, buckets: Sequence[str] | None = None) -> DataFrame:
         """The current rows of ``buckets`` (default: all), read from the folders that hold their newest version."""
         newest = {bucket: m[VERSION] for m in merges for bucket in m["buckets"]}
-        wanted = [f"{newest[b]}/{b}" for b in (newest if buckets is None else buckets) if b in newest]
-        if not wanted:
+        held = [b for b in (newest if buckets is None else buckets) if b in newest]
+        if not held:
             return self.spark.createDataFrame([], self.schema)
-        rows = (self.spark.read.schema(f"{self.schema}, {VERSION} STRING, {BUCKET} STRING")
-                .option("basePath", self.root).parquet(self.root))
-        return rows.where(F.concat_ws("/", VERSION, BUCKET).isin(wanted)).drop(VERSION, BUCKET)
+        # Only folders with current buckets are listed, however many older ones there are.
+        rows = (self.spark.read.schema(f"{self.schema}, {VERSION} STRING, {BUCKET} STRING").option("basePath", self.root)
+                .parquet(*[f"{self.root}/{VERSION}={v}" for v in sorted({newest[b] for b in held})]))
+        return rows.where(F.concat_ws("/", VERSION, BUCKET).isin([f"{newest[b]}/{b}" for b in held])).drop(VERSION, BUCKET)
 
     def read(self) -> DataFrame:
         """The current rows (empty when nothing has been merged yet)."""
@@ -82,9 +83,25 @@ class KeyedTable:
         returns one row per key in the table layout.  Returns False when the
         batch was merged before.  ``covers`` lists further batch ids this
         merge stands for; they are logged with it."""
+        return bool(self.merge_each([(batch_id, batch)], combine, covers))
+
+    def merge_each(self, batches: Iterable[tuple[str, DataFrame]], combine: Combine, covers: Sequence[str] = ()) -> list[str]:
+        """Merge ``(batch_id, batch)`` pairs one after the other; returns the ids not merged before.
+
+        The log is read once for all of them.  Replaced folders stay until
+        :meth:`drop_replaced`, so rows read earlier remain readable.
+        """
         merges = self._merges()
-        if any(batch_id in m["batches"] for m in merges):
-            return False
+        merged = []
+        for batch_id, batch in batches:
+            if any(batch_id in m["batches"] for m in merges):
+                continue
+            merges.append(self._merge_one(merges, batch, [batch_id, *covers], combine))
+            merged.append(batch_id)
+        return merged
+
+    def _merge_one(self, merges: list, batch: DataFrame, batch_ids: list[str], combine: Combine) -> Row:
+        """Write the buckets that ``batch`` touches, log the merge and return its log entry."""
         number = merges[-1]["merge"] + 1 if merges else 0
         version = f"{number:09d}-{uuid.uuid4().hex[:8]}"
         staged = batch.withColumn(BUCKET, self._bucket()).persist(StorageLevel.MEMORY_AND_DISK)
@@ -95,14 +112,14 @@ class KeyedTable:
             (merged.hint("rebalance", F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET)
              .parquet(f"{self.root}/{VERSION}={version}"))
         staged.unpersist()
-        entry = self.spark.createDataFrame([(number, version, [batch_id, *covers], touched)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_merges")
+        entry = Row(merge=number, version=version, batches=batch_ids, buckets=touched)
+        self.spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_merges")
         self._written.append(version)
-        self._drop_replaced()
-        return True
+        return entry
 
-    def _drop_replaced(self) -> None:
-        """Delete the folders that this object wrote and that later merges have replaced in full."""
+    def drop_replaced(self) -> None:
+        """Delete the folders that this object wrote and that later merges have
+        replaced in full.  Rows read before those merges can't be read after."""
         newest = {bucket: m[VERSION] for m in self._merges() for bucket in m["buckets"]}
         for version in [v for v in self._written if v not in newest.values()]:
             path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{VERSION}={version}")

@@ -110,8 +110,8 @@ def merge_registry_days(table: KeyedTable, lines: DataFrame, catch_up: bool = Fa
             F.countDistinct("dt").cast("int").alias("days"), F.count(F.lit(1)).alias("events"))
         table.merge(groups, days[0], combine_registry_day, covers=days[1:])
         return days
-    for day in days:
-        table.merge(day_groups(rows.where(F.col("dt") == day).select("line"), day), day, combine_registry_day)
+    table.merge_each(((day, day_groups(rows.where(F.col("dt") == day).select("line"), day)) for day in days), combine_registry_day)
+    table.drop_replaced()
     return days
 
 
@@ -145,8 +145,8 @@ def merge_increments(table: KeyedTable, announcements: DataFrame, catch_up: bool
     if catch_up and days:
         table.merge(rows.drop("inc_day"), days[0], rule, covers=days[1:])
         return days
-    for day in days:
-        table.merge(rows.where(F.col("inc_day") == day).drop("inc_day"), day, rule)
+    table.merge_each(((day, rows.where(F.col("inc_day") == day).drop("inc_day")) for day in days), rule)
+    table.drop_replaced()
     return days
 
 
