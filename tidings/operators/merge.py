@@ -31,17 +31,21 @@ class KeyedTable:
     """A table at ``root`` keyed by ``keys`` with row layout ``schema`` (DDL).
 
     ``buckets`` sets how many hash buckets a new table gets; take about one
-    for each gigabyte that it will hold.  One merge may run at a time.
+    for each gigabyte that it will hold.  With ``small_buckets`` one task
+    merges and writes a whole bucket, so rows are shuffled once, not twice; the
+    combine rule then gets the bucket as a column and keeps it.  One merge may
+    run at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: str, buckets: int = 16,
-                 bucket_by: Callable[[], F.Column] | None = None):
+                 bucket_by: Callable[[], F.Column] | None = None, small_buckets: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
         self.buckets = buckets
         self.bucket_by = bucket_by
+        self.small_buckets = small_buckets
         self._written: list[str] = []
 
     def _bucket(self) -> F.Column:
@@ -107,10 +111,13 @@ class KeyedTable:
         staged = batch.withColumn(BUCKET, self._bucket()).persist(StorageLevel.MEMORY_AND_DISK)
         touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
         if touched:
-            merged = combine(self._rows(merges, touched), staged.drop(BUCKET)).withColumn(BUCKET, self._bucket())
-            # Adaptive execution splits large buckets over several tasks and files.
-            (merged.hint("rebalance", F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET)
-             .parquet(f"{self.root}/{VERSION}={version}"))
+            current = self._rows(merges, touched)
+            if self.small_buckets:
+                merged = combine(current.withColumn(BUCKET, self._bucket()), staged)
+            else:
+                # Adaptive execution splits large buckets over several tasks and files.
+                merged = combine(current, staged.drop(BUCKET)).withColumn(BUCKET, self._bucket()).hint("rebalance", F.col(BUCKET))
+            merged.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.root}/{VERSION}={version}")
         staged.unpersist()
         entry = Row(merge=number, version=version, batches=batch_ids, buckets=touched)
         self.spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_merges")
@@ -129,11 +136,16 @@ class KeyedTable:
 
 def keep_greatest(keys: Sequence[str], rank_fields: Callable[[], list], columns: Sequence[str]) -> Combine:
     """Combine rule: per key, keep the row whose ``rank_fields`` tuple is
-    greatest (NULL lowest).  Idempotent and order-independent."""
+    greatest (NULL lowest).  Idempotent and order-independent.
+
+    Rows that come with their bucket are dealt to tasks by it."""
     def combine(current: DataFrame, batch: DataFrame) -> DataFrame:
-        rows = current.select(*columns).unionByName(batch.select(*columns))
+        dealt = [BUCKET] if BUCKET in current.columns else []
+        rows = current.select(*columns, *dealt).unionByName(batch.select(*columns, *dealt))
+        if dealt:
+            rows = rows.repartition(BUCKET)
         fields = [f.alias(f"_r{i}") for i, f in enumerate(rank_fields())]
         carry = [c for c in columns if c not in keys]
         top = F.max(F.struct(*fields, *[F.col(c).alias(c) for c in carry]))
-        return rows.groupBy(*keys).agg(top.alias("_t")).select(*keys, *[F.col(f"_t.{c}").alias(c) for c in carry])
+        return rows.groupBy(*keys, *dealt).agg(top.alias("_t")).select(*keys, *[F.col(f"_t.{c}").alias(c) for c in carry], *dealt)
     return combine

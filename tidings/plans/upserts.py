@@ -127,7 +127,7 @@ def mirror_table(spark: SparkSession, root: str, id_range: int = 100_000) -> Key
     grow with time, so a day's new announcements land in the newest ranges
     and a daily merge rewrites few buckets."""
     return KeyedTable(spark, root, ["announcement_id"], ANNOUNCEMENT_SCHEMA,
-                      bucket_by=lambda: F.floor(F.col("announcement_id") / F.lit(id_range)).cast("bigint"))
+                      bucket_by=lambda: F.floor(F.col("announcement_id") / F.lit(id_range)).cast("bigint"), small_buckets=True)
 
 
 def merge_increments(table: KeyedTable, announcements: DataFrame, catch_up: bool = False) -> list[str]:
