@@ -71,12 +71,15 @@ def exposure(events: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per day and company: how many related companies have unfavourable lines, these lines, and the company with most.
 
     Lines are counted per company and day before they meet the relations, so
-    each counts once however many events link two companies.
+    each counts once however many events link two companies.  A relation is
+    moved once for both directions.  Grouping by company first keeps the days
+    of a relation side by side, which shortens what is shuffled.
     """
-    one_way = pairs(events).select("subject_id", "object_id")
-    related = one_way.union(one_way.select("object_id", "subject_id")).distinct().toDF("company_id", "subject_id")
+    linked = pairs(events).select(F.least("subject_id", "object_id").alias("a"), F.greatest("subject_id", "object_id").alias("b")).distinct()
+    ways = [F.struct(F.col(x).alias("company_id"), F.col(y).alias("subject_id")) for x, y in ("ab", "ba")]
+    related = linked.select(F.inline(F.array(*ways)))
     lines = negative_alerts(parsed, threshold=1).select("dt", "subject_id", "unfavourable")
-    met = related.join(lines, "subject_id").groupBy("dt", "company_id").agg(
+    met = related.join(lines, "subject_id").groupBy("company_id", "dt").agg(
         F.count(F.lit(1)).alias("related"), F.sum("unfavourable").alias("unfavourable"),
         F.min(F.struct(-F.col("unfavourable"), "subject_id")).alias("_worst"))
     return met.select("dt", "company_id", "related", "unfavourable", F.col("_worst.subject_id").alias("worst_id"))
