@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tidings.operators.merge import BUCKET, keep_greatest
+from tidings.plans import daily_run
 from tidings.plans.relations import exposure
 from tidings.plans.upserts import mirror_table
 
@@ -30,3 +31,23 @@ def test_exposure_moves_each_relation_once(spark):
     assert [tuple(r) for r in found.collect()] == [("20240301", "a", 2, 3, "b")]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Union") == 0
+
+
+def test_days_are_grouped_once_for_all_outputs(spark, small_root, tmp_path, monkeypatch):
+    grouped, collapse = spark.sparkContext.accumulator(0), daily_run.collapse_groups
+
+    def counted(*args):
+        groups = collapse(*args)
+
+        def count(batches):
+            for batch in batches:
+                grouped.add(batch.num_rows)
+                yield batch
+
+        return groups.mapInArrow(count, groups.schema)
+
+    monkeypatch.setattr(daily_run, "collapse_groups", counted)
+    extract = daily_run.extract_all_days(daily_run.read_table(spark, small_root, "announcement_events"),
+                                         daily_run.read_table(spark, small_root, "announcements"))
+    daily_run.land_and_digest(extract, daily_run.directory(spark, small_root), str(tmp_path))
+    assert grouped.value == spark.read.parquet(f"{tmp_path}/digest").count()
