@@ -64,6 +64,19 @@ def test_components_equal_those_of_all_pairs(spark, rows, words, percent, part,
     assert len(set(groups)) < len(rows) - 60
 
 
+def test_texts_with_a_common_passage_form_no_family(spark):
+    """Made-up texts that quote one passage, and two that are similar as well."""
+    rng = random.Random(5)
+    passage = " ".join(f"quoted{k}" for k in range(30))
+    own = [[f"w{rng.randrange(10**6)}" for _ in range(170)] for _ in range(300)]
+    rows = [(i, f"{passage} {' '.join(words)}") for i, words in enumerate([*own, own[7][:-3]])]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    partners = jaccard._first_partners(jaccard.sketched(df, 4, 85)).collect()
+    assert 1 <= len({p.set_id for p in partners}) <= 10
+    linked = {r.doc_id: r.component_id for r in similar_documents(df, 4, 85).collect()}
+    assert linked == {i: 7 if i == 300 else i for i in range(301)}
+
+
 def test_one_of_each_group_stays(spark, rows):
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("group", F.lit("kept"))
     got = [(r["doc_id"], r["text"]) for r in one_of_each(df, 5, 80).collect()]

@@ -10,7 +10,9 @@ their sizes.  The join is exact and has four steps:
    of a similar pair, so pairs are found by joining on the digests of
    segments.  Within a segment's
    documents, each is paired with the first one only; documents with the same
-   first partner form a family.
+   first partner form a family.  As many segments as a document has beyond
+   those needed are left out, from the largest families first: these hold what
+   many texts quote.
 2. Sketches of a family are compared with that of its first document; only
    those that are not near it are compared with the whole family.  The near
    pairs kept are those needed to join what near sketches join.
@@ -31,7 +33,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidings.llm.shared import split_by
@@ -51,11 +53,13 @@ COLUMNS = 4096
 PARENT_PAIRS = 4096
 #: Sketch bits for each n-gram that two similar sets may differ in.
 BITS_PER_DIFFERENCE = 8
+#: The last bits of a segment's digest are the number of its band.
+BAND_BITS = 7
 #: Sets that a task remembers, to give the segments of a repeated one only once.
 MOST_SEEN = 100_000
 
 SKETCHES = ("doc_id long, text_hash long, size long, set_id long, own boolean, band int, bits array<long>, "
-            "segments array<long>")
+            "segments array<long>, spare int")
 
 
 def shingles(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -79,9 +83,11 @@ def _bands(percent: int) -> Iterator[tuple[int, int, int]]:
         first = after
 
 
-def _segments(grams: np.ndarray, band: int, differences: int) -> np.ndarray:
+def _segments(grams: np.ndarray, band: int, differences: int) -> tuple[np.ndarray, int]:
     """Digests of the filled segments, of which one at least is equal in any similar set of the band.
 
+    The number returned with them says how many more than one are equal.
+
     That holds when one set of the pair fills more segments than its n-grams
     may differ in.  A set that does not deals its n-grams again by another
     hash, and keeps all attempts: the two sets meet in the last attempt of the
@@ -95,9 +101,11 @@ def _segments(grams: np.ndarray, band: int, differences: int) -> np.ndarray:
         filled = np.flatnonzero(np.diff(edges))
         parity = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(mixed(dealt))])
         place = mixed(np.uint64((band << 40) + (attempt << 32)) + filled.astype(np.uint64))
-        found.append(mixed((parity[edges[filled + 1]] ^ parity[edges[filled]]) + place))
+        digests = mixed((parity[edges[filled + 1]] ^ parity[edges[filled]]) + place)
+        found.append(digests >> np.uint64(BAND_BITS) << np.uint64(BAND_BITS) | np.uint64(band))
         if len(filled) > differences:
-            return np.concatenate(found)
+            # Of several attempts, a similar set may have made only the first.
+            return np.concatenate(found), 0 if attempt else len(filled) - differences - 1
 
 
 def _set_id(grams: np.ndarray) -> int:
@@ -121,7 +129,7 @@ def sketched(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for i, grams in shingles(batch["text"], words):
                 size = len(grams)
                 if not size:
-                    rows.append((ids[i], hashes[i], 0, 0, True, -1, [], []))
+                    rows.append((ids[i], hashes[i], 0, 0, True, -1, [], [], 0))
                     continue
                 while not bands or bands[-1][0] * percent <= size * 100:
                     bands.append(next(drawn))
@@ -131,13 +139,13 @@ def sketched(docs: DataFrame, words: int, percent: int) -> DataFrame:
                         width = 1 << max(6, (BITS_PER_DIFFERENCE * differences).bit_length())
                         flipped = np.bincount((grams & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
                         # Where no n-gram may differ, only equal sets are similar.
-                        segments = _segments(grams, band, differences) if differences and set_id not in seen else []
+                        segments, spare = _segments(grams, band, differences) if differences and set_id not in seen else ([], 0)
                         rows.append((ids[i], hashes[i], size, set_id, size >= first, band,
-                                     np.packbits(flipped.astype(np.uint8)).view(np.int64), np.asarray(segments, np.uint64).astype(np.int64)))
+                                     np.packbits(flipped.astype(np.uint8)).view(np.int64), np.asarray(segments, np.uint64).astype(np.int64), spare))
                 seen.add(set_id)
             if len(seen) > MOST_SEEN:
                 seen.clear()
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * len(kinds), kinds)],
                                              names=[field.split()[0] for field in SKETCHES.split(", ")])
 
@@ -146,22 +154,38 @@ def sketched(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _first_partners(sketches: DataFrame) -> DataFrame:
-    """``band, first, set_id``: sets with an equal segment, each with the smallest of them."""
+    """``band, first, set_id``: sets with an equal segment, each with the smallest of them.
+
+    Similar sets have one equal segment more than either can spare.  So if all
+    sets leave out segments in one order, and none more than it can spare, an
+    equal one is left in both.  Segments of the largest families go first.
+    """
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment = first = None  # of the last row so far
         for batch in batches:
             if batch.num_rows:
-                segments, ids, bands = (batch[c].to_numpy() for c in ("segment", "set_id", "band"))
+                segments, ids = (batch[c].to_numpy() for c in ("segment", "set_id"))
                 new = np.concatenate([segments[:1] != segment, segments[1:] != segments[:-1]])
-                firsts = np.concatenate([[first or 0], ids[new]])[np.cumsum(new)]
+                at = np.cumsum(new)
+                firsts = np.concatenate([[first or 0], ids[new]])[at]
                 segment, first = segments[-1], firsts[-1]
-                pairs = np.unique(np.stack([bands, firsts, ids], axis=1)[firsts != ids], axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].astype(np.int32)), pa.array(pairs[:, 1]), pa.array(pairs[:, 2])],
-                                                 names=["band", "first", "set_id"])
-
-    keys = sketches.select("band", "set_id", F.explode("segments").alias("segment"))
-    return (keys.repartition("segment").sortWithinPartitions("segment", "set_id")
-            .mapInArrow(pair, "band int, first long, set_id long").distinct())
+                other = (firsts != ids) & np.concatenate([[True], new[1:] | (ids[1:] != ids[:-1])])
+                _, begins = np.unique(at[other], return_index=True)  # the first set counts its segment too
+                pairs = np.stack([segments & (1 << BAND_BITS) - 1, firsts, ids], axis=1)[other]
+                pairs, shared = np.unique(np.concatenate([pairs, pairs[begins][:, [0, 1, 1]]]), axis=0, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].astype(np.int32)), pa.array(pairs[:, 1]), pa.array(pairs[:, 2]), pa.array(shared)],
+                                                 names=["band", "first", "set_id", "shared"])
+
+    keys = sketches.select("set_id", F.explode("segments").alias("segment"))
+    links = stored(keys.repartition("segment").sortWithinPartitions("segment", "set_id")
+                   .mapInArrow(pair, "band int, first long, set_id long, shared long")
+                   .groupBy("band", "first", "set_id").agg(F.sum("shared").alias("shared")), "segment-links")
+    families = links.groupBy("band", "first").agg(F.count(F.lit(1)).alias("sets"))
+    spare = sketches.where("spare > 0").groupBy("band", "set_id").agg(F.max("spare").alias("spare"))
+    largest_first = Window.partitionBy("band", "set_id").orderBy(F.desc("sets"), "first").rowsBetween(Window.unboundedPreceding, 0)
+    return (links.join(families, ["band", "first"]).withColumn("left_out", F.sum("shared").over(largest_first))
+            .join(spare, ["band", "set_id"], "left").where("first != set_id and left_out > coalesce(spare, 0)")
+            .select("band", "first", "set_id"))
 
 
 def _differences(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
